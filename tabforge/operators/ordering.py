@@ -19,6 +19,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabforge.session import maybe_broadcast
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -50,3 +52,29 @@ def dense_codes(values: DataFrame, value_col: str, out: str = "code") -> DataFra
     """Distinct non-null values of ``value_col`` with 0-based codes in ascending order."""
     distinct = values.select(value_col).where(F.col(value_col).isNotNull()).distinct()
     return number_rows(distinct, [value_col], out)
+
+
+def rank_within(df: DataFrame, group: list[str], order: list[str | Column], out: str = "rank",
+                bounded: int | None = None) -> DataFrame:
+    """1-based position of each row inside its group in ``order``.
+
+    With ``bounded`` (a top-k cut such as 5 or 10) the rank comes from a
+    ``row_number()`` window, which Spark pre-limits to k rows per group in
+    every partition before the shuffle. Without it, rows are numbered in one
+    global range-partitioned sort and each row's rank is its number minus
+    the group's first number, so a group holding a third of all rows is
+    still spread over many tasks.
+    """
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    if bounded is not None:
+        w = Window.partitionBy(*group).orderBy(*order_cols)
+        return df.withColumn(out, F.row_number().over(w)).where(F.col(out) <= bounded)
+    numbered = number_rows(df, [*[F.col(g) for g in group], *order_cols], "_gn")
+    if group:
+        firsts = numbered.groupBy(*group).agg(F.min("_gn").alias("_first"))
+        firsts = maybe_broadcast(firsts.select(*[F.col(g).alias("_fk" + g) for g in group], "_first"))
+        cond = [numbered[g].eqNullSafe(firsts["_fk" + g]) for g in group]
+        joined = numbered.join(firsts, cond).drop(*["_fk" + g for g in group])
+    else:
+        joined = numbered.withColumn("_first", F.lit(0))
+    return joined.withColumn(out, (F.col("_gn") - F.col("_first") + 1).cast("int")).drop("_gn", "_first")
