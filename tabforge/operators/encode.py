@@ -110,29 +110,31 @@ def frequency_encode(train: DataFrame, dfs: list[DataFrame], column: str, normal
 GROUP_STATS = ("mean", "std", "median", "q25", "q75", "count")
 
 
-def _group_stats(values: DataFrame, keys: list[str], target: str) -> DataFrame:
+def _group_stats(values: DataFrame, keys: list[str], target: str, stats=GROUP_STATS) -> DataFrame:
     """mean, sample std, interpolated median, nearest-rank q25/q75 and count per group."""
     v = values.select(*keys, nan_to_null(F.col(target).cast("double")).alias("_y"))
     moments = v.groupBy(*keys).agg(
         F.avg("_y").alias("mean"), F.stddev_samp("_y").alias("std"), F.count("_y").alias("count")
     )
+    if not {"median", "q25", "q75"} & set(stats):
+        return moments.select(*keys, *[s for s in GROUP_STATS if s in stats])
     qs = exact_quantiles(
         v, keys, "_y", {"median": ("linear", 0.5), "q25": ("nearest", 0.25), "q75": ("nearest", 0.75)}
     ).drop("n")
     cond = reduce(lambda a, b: a & b, [moments[k].eqNullSafe(qs[k]) for k in keys])
-    return moments.join(qs, cond, "left").select(*[moments[k] for k in keys], "mean", "std", "median", "q25", "q75", "count")
+    return moments.join(qs, cond, "left").select(*[moments[k] for k in keys], *[s for s in GROUP_STATS if s in stats])
 
 
 def group_target_stats(train: DataFrame, dfs: list[DataFrame], group: str, target: str,
-                       prefix: str | None = None) -> list[DataFrame]:
+                       prefix: str | None = None, stats=GROUP_STATS) -> list[DataFrame]:
     """Attach per-group target statistics fitted on ``train``.
 
     Columns ``{prefix}_target_{stat}``; a NULL or unseen group gets NULLs, and a
     known group with no targets gets count 0.
     """
     prefix = prefix or group
-    stats = _group_stats(train.where(F.col(group).isNotNull()), [group], target)
-    sb = maybe_broadcast(_rename_stats(stats.withColumnRenamed(group, "_g"), prefix))
+    table = _group_stats(train.where(F.col(group).isNotNull()), [group], target, stats)
+    sb = maybe_broadcast(_rename_stats(table.withColumnRenamed(group, "_g"), prefix))
     res = []
     for df in dfs:
         j = df.join(sb, df[group] == sb["_g"], "left").drop("_g")
@@ -143,7 +145,7 @@ def group_target_stats(train: DataFrame, dfs: list[DataFrame], group: str, targe
 def _rename_stats(stats: DataFrame, prefix: str) -> DataFrame:
     return stats.select(
         *[c for c in stats.columns if c not in GROUP_STATS],
-        *[F.col(s).alias(f"{prefix}_target_{s}") for s in GROUP_STATS],
+        *[F.col(s).alias(f"{prefix}_target_{s}") for s in GROUP_STATS if s in stats.columns],
     )
 
 

@@ -124,8 +124,7 @@ class Recipe:
         for step in self.steps:
             frames = [step(f) for f in frames]
         if self.group_stats and "country" in train.columns:
-            frames = group_target_stats(frames[0], frames, "country", COST_TARGET)
-            frames = [f.drop("country_target_median", "country_target_q25", "country_target_q75") for f in frames]
+            frames = group_target_stats(frames[0], frames, "country", COST_TARGET, stats=("mean", "std", "count"))
         if self.label_codes:
             text = [c for c in ("country", "geolocation_name", "koppen_climate_zone") if c in train.columns]
             frames = label_encode(frames[0], frames, text)
