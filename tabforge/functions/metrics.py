@@ -55,7 +55,8 @@ def mae(y, p) -> Column:
 def rmsle(y, p) -> Column:
     """sqrt(mean((ln(1+max(p,0)) - ln(1+max(y,0)))^2)) over masked pairs."""
     ym, pm = _masked(y, p)
-    d = F.log1p(F.greatest(pm, F.lit(0.0))) - F.log1p(F.greatest(ym, F.lit(0.0)))
+    # ``greatest`` skips NULLs, so the mask is applied again after flooring.
+    d = F.when(ym.isNotNull(), F.log1p(F.greatest(pm, F.lit(0.0))) - F.log1p(F.greatest(ym, F.lit(0.0))))
     return F.coalesce(F.sqrt(F.avg(F.pow(d, 2))), F.lit(0.0))
 
 

@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabforge.session import maybe_broadcast
+from tabforge.session import cut_lineage, maybe_broadcast
 
 _GRID = 1000          # percentages asked from each sketch: 0, 1/_GRID, ..., 1
 _ACCURACY = 10_000    # sketch accuracy: rank error at most m / _ACCURACY
@@ -48,7 +48,6 @@ def select_ranks(
     ``qid`` + ``k`` (0-based rank, ``0 <= k < n`` of its group). Returns
     ``keys`` + ``qid`` + ``value``. Null group keys are ordinary groups.
     """
-    spark = values.sparkSession
     if not keys:
         values = values.withColumn(_DUMMY, F.lit(0))
         requests = requests.withColumn(_DUMMY, F.lit(0))
@@ -66,8 +65,7 @@ def select_ranks(
         .withColumn("lo", F.lit(None).cast("double"))
         .withColumn("hi", F.lit(None).cast("double"))
     )
-    state = state.cache()
-    state.count()
+    state = cut_lineage(state)
 
     def in_bracket(v, lo, hi):
         return (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
@@ -109,10 +107,8 @@ def select_ranks(
             F.when(ok, F.col("a")).otherwise(F.col("lo")).alias("lo"),
             F.when(ok, F.col("b")).otherwise(F.col("hi")).alias("hi"),
         )
-        new_state = small.unionByName(upd).cache()
-        new_state.count()
-        state.unpersist()
-        state = new_state
+        # The per-request state is small; checkpointing it keeps every round's plan flat.
+        state = cut_lineage(small.unionByName(upd))
 
     st_b = maybe_broadcast(state)
     cand = vals.join(st_b, _null_safe_on(vals, st_b, keys_eff, pre)).filter(

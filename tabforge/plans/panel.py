@@ -282,7 +282,7 @@ WITH s AS (SELECT seq_ix, CASE WHEN ok THEN t0 END AS y, CASE WHEN ok THEN p END
   FROM seq_steps)),
 a AS (SELECT seq_ix, count(y) AS n, var_samp(y) AS vy, var_samp(p) AS vp, covar_samp(y, p) AS cov,
         stddev_samp(y) AS sy, stddev_samp(p) AS sp, avg((y - p) * (y - p)) AS mse, avg(abs(y - p)) AS mae,
-        avg(power(ln(1 + greatest(p, 0)) - ln(1 + greatest(y, 0)), 2)) AS msle,
+        avg(CASE WHEN y IS NOT NULL THEN power(ln(1 + greatest(p, 0)) - ln(1 + greatest(y, 0)), 2) END) AS msle,
         sum((y - p) * (y - p)) AS ssr, var_pop(y) * count(y) AS sst
       FROM s GROUP BY seq_ix)
 SELECT seq_ix, n,
