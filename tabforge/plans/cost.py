@@ -468,7 +468,8 @@ LOG_TARGET_TRANSFORM_SQL = """
 WITH t AS (SELECT data_id, construction_cost_per_m2_usd,
     CASE WHEN NOT isnan(construction_cost_per_m2_usd) AND construction_cost_per_m2_usd > -1
          THEN ln(1 + construction_cost_per_m2_usd) END AS target_log FROM cost_train)
-SELECT *, greatest(exp(least(greatest(target_log, 0), 15)) - 1, 0) AS target_back FROM t
+SELECT *, CASE WHEN target_log IS NOT NULL THEN greatest(exp(least(greatest(target_log, 0), 15)) - 1, 0) END AS target_back
+FROM t
 """
 
 
