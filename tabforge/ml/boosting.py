@@ -126,7 +126,7 @@ def to_estimator(preset: BoosterPreset, features: str = "features", label: str =
     kw = dict(
         featuresCol=features, labelCol=label, maxIter=int(preset.rounds), stepSize=float(preset.learning_rate),
         maxDepth=preset.depth, minInstancesPerNode=int(preset.min_rows_per_leaf),
-        subsamplingRate=float(preset.subsample), seed=int(preset.seed), maxBins=64,
+        subsamplingRate=float(preset.subsample), seed=int(preset.seed),
     )
     if preset.feature_fraction < 1.0:
         kw["featureSubsetStrategy"] = str(preset.feature_fraction)
@@ -152,12 +152,29 @@ def inner_validation(key: str | Column, seed: int = 43, share_in_10: int = 1) ->
     return F.pmod(seed_hash(key, seed), F.lit(10)) < share_in_10
 
 
+class EmptyTrainingSet(ValueError):
+    """No rows to fit on."""
+
+
 def fit(preset: BoosterPreset, train: DataFrame, features: str = "features", label: str = "label",
         validation_col: str | None = "is_val", classifier: bool = False):
-    """Fit one booster; rows flagged in ``validation_col`` only watch for early stopping."""
+    """Fit one booster; rows flagged in ``validation_col`` only watch for early stopping.
+
+    When either side of the split is empty (tiny groups), all rows train and
+    no early stopping applies; with no rows at all ``EmptyTrainingSet`` is raised.
+    """
     use_val = validation_col if preset.early_stop else None
+    if validation_col:
+        counts = {r[0]: r[1] for r in train.groupBy(F.col(validation_col)).count().collect()}
+        n_fit, n_val = counts.get(False, 0), counts.get(True, 0)
+        if n_fit + n_val == 0:
+            raise EmptyTrainingSet(f"preset {preset.name!r}: no training rows")
+        if use_val and (n_fit == 0 or n_val == 0):
+            use_val = None
+        data = train if (use_val or n_fit == 0) else train.where(~F.col(validation_col))
+    else:
+        data = train
     est = to_estimator(preset, features, label, classifier, use_val)
-    data = train if use_val else train.where(~F.col(validation_col)) if validation_col else train
     return est.fit(data)
 
 

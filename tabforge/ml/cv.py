@@ -21,6 +21,9 @@ from tabforge.functions.columns import expm1_clipped, floor_at, log1p_safe, nan_
 from tabforge.ml import boosting as B
 
 MAX_PARALLEL_FITS = 8
+# Rows per partition of a cached training frame. MLlib runs one job per tree level per round,
+# and every job pays for one task per partition, so small frames train from few partitions.
+ROWS_PER_PARTITION = 1_000_000
 
 
 @dataclass
@@ -62,8 +65,19 @@ def prepare(df: DataFrame, features: list[str], label: str, key: str, fold_col:
     y = nan_to_null(F.col(label).cast("double"))
     base = df.withColumn("_label", y).withColumn("_train_label", log1p_safe(y) if log_target else y)
     base = base.withColumn("is_val", B.inner_validation(key, inner_seed))
-    vec = B.assemble(base, features, "features")
-    return vec.select(key, fold_col, "_label", "_train_label", "is_val", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    vec = B.assemble(base, features, "features").select(key, fold_col, "_label", "_train_label", "is_val", "features")
+    return sized(vec.persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def sized(cached: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """A cached frame read back with about ``rows_per_partition`` rows per partition.
+
+    The cache is filled at full parallelism first; only reads of it are
+    coalesced, so upstream stages keep their tasks.
+    """
+    n = cached.count()
+    target = max(1, -(-n // rows_per_partition))
+    return cached.coalesce(target) if target < cached.rdd.getNumPartitions() else cached
 
 
 def cross_validate(

@@ -13,9 +13,19 @@ from tabforge.session import maybe_broadcast
 TOP_K_LIMIT = 100_000
 
 
-def kfold(df: DataFrame, key: str | Column, n_folds: int = 5, seed: int = 42, out: str = "fold") -> DataFrame:
-    """``fold = hash(seed, key) mod n_folds``; rows sharing a key share a fold."""
-    return df.withColumn(out, F.pmod(seed_hash(key, seed), F.lit(n_folds)).cast("int"))
+def kfold(df: DataFrame, key: str | Column, n_folds: int = 5, seed: int = 42, out: str = "fold",
+          shuffle: bool = True) -> DataFrame:
+    """``fold = hash(seed, key) mod n_folds``; rows sharing a key share a fold.
+
+    Without shuffling, folds are contiguous ranges of the key order with
+    sizes differing by at most one (row ``i`` of ``n`` goes to fold
+    ``floor(i * n_folds / n)``), numbered by a distributed sort.
+    """
+    if shuffle:
+        return df.withColumn(out, F.pmod(seed_hash(key, seed), F.lit(n_folds)).cast("int"))
+    numbered = number_rows(df, [col(key)], "_row").persist()
+    n = numbered.count()
+    return numbered.withColumn(out, F.floor(F.col("_row") * n_folds / F.lit(max(n, 1))).cast("int")).drop("_row")
 
 
 def group_kfold(df: DataFrame, group: str, n_folds: int = 5, seed: int = 42, out: str = "fold") -> DataFrame:

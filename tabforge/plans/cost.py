@@ -530,3 +530,82 @@ SELECT country, count(*) AS n, sqrt(avg((y - p) * (y - p))) AS rmse, avg(abs(y -
        sqrt(avg(power(ln(1 + greatest(p, 0)) - ln(1 + greatest(y, 0)), 2))) AS rmsle
 FROM p WHERE y IS NOT NULL GROUP BY country
 """
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL for profiling, detection and group statistics
+# ---------------------------------------------------------------------------
+
+_COST_NUMERIC_SQL = "('year', 'deflated_gdp_usd', 'us_cpi', 'straight_distance_to_capital_km', 'construction_cost_per_m2_usd')"
+
+TOP_CATEGORIES_SQL = f"""
+WITH t AS (SELECT COLUMNS(*)::VARCHAR FROM cost_train),
+u AS (FROM t UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))),
+c AS (SELECT column_name, value, count(*) AS count FROM u GROUP BY 1, 2),
+d AS (SELECT column_name, count(*) AS nd FROM c GROUP BY 1),
+r AS (SELECT c.*, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value IS NOT NULL,
+        CASE WHEN column_name IN {_COST_NUMERIC_SQL} THEN TRY_CAST(value AS DOUBLE) END NULLS FIRST, value) AS rank
+      FROM c)
+SELECT r.column_name, CAST(r.rank AS INTEGER) AS rank, r.value, r.count
+FROM r JOIN d USING (column_name)
+WHERE r.rank <= 10 AND (r.column_name NOT IN {_COST_NUMERIC_SQL} OR d.nd < 20)
+"""
+
+COLUMN_CATEGORIZATION_SQL = f"""
+WITH t AS (SELECT COLUMNS(* EXCLUDE (data_id, construction_cost_per_m2_usd))::VARCHAR FROM cost_train),
+u AS (FROM t UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))),
+d AS (SELECT column_name, count(DISTINCT value) AS n FROM u GROUP BY 1)
+SELECT column_name,
+       CASE WHEN column_name IN {_COST_NUMERIC_SQL} THEN 'numeric' WHEN n <= 50 THEN 'categorical'
+            ELSE 'high_cardinality' END AS category,
+       n AS n_distinct
+FROM d
+"""
+
+
+PROBLEM_TYPE_DETECTION_SQL = """
+SELECT 'cost_train' AS table_name, 'construction_cost_per_m2_usd' AS target, count(DISTINCT y) AS n_distinct,
+       CASE WHEN count(DISTINCT y) = 2 THEN 'binary' ELSE 'regression' END AS problem_type,
+       CASE WHEN count(DISTINCT y) = 2 THEN 'auc' WHEN bool_and(coalesce(y > 0, false)) THEN 'rmsle' ELSE 'rmse' END
+         AS metric
+FROM (SELECT CASE WHEN isnan(construction_cost_per_m2_usd) THEN NULL ELSE construction_cost_per_m2_usd END AS y
+      FROM cost_train)
+UNION ALL
+SELECT 'seq_steps', 't0', count(DISTINCT y),
+       CASE WHEN count(DISTINCT y) = 2 THEN 'binary' ELSE 'regression' END,
+       CASE WHEN count(DISTINCT y) = 2 THEN 'auc' WHEN bool_and(coalesce(y > 0, false)) THEN 'rmsle' ELSE 'rmse' END
+FROM (SELECT CASE WHEN isnan(t0) THEN NULL ELSE t0 END AS y FROM seq_steps)
+UNION ALL
+SELECT 'seq_steps', 'need_prediction', count(DISTINCT need_prediction),
+       CASE WHEN count(DISTINCT need_prediction) = 2 THEN 'binary' ELSE 'regression' END,
+       CASE WHEN count(DISTINCT need_prediction) = 2 THEN 'auc' ELSE 'rmse' END
+FROM seq_steps
+"""
+
+GROUP_TARGET_STATS_SQL = """
+WITH t AS (SELECT country, CASE WHEN isnan(construction_cost_per_m2_usd) THEN NULL ELSE construction_cost_per_m2_usd END
+             AS y FROM cost_train WHERE country IS NOT NULL),
+o AS (SELECT country, y, row_number() OVER (PARTITION BY country ORDER BY y) - 1 AS rk,
+             count(*) OVER (PARTITION BY country) AS n FROM t WHERE y IS NOT NULL),
+q AS (SELECT country, max(CASE WHEN rk = floor((n - 1) * 0.25 + 0.5) THEN y END) AS q25,
+             max(CASE WHEN rk = floor((n - 1) * 0.75 + 0.5) THEN y END) AS q75 FROM o GROUP BY 1),
+s AS (SELECT country, avg(y) AS mean, stddev_samp(y) AS std, median(y) AS median, count(y) AS cnt FROM t GROUP BY 1),
+r AS (SELECT 'train' AS split, data_id, country FROM cost_train UNION ALL SELECT 'test', data_id, country FROM cost_test)
+SELECT r.split, r.data_id, r.country, s.mean AS country_target_mean, s.std AS country_target_std,
+       s.median AS country_target_median, q.q25 AS country_target_q25, q.q75 AS country_target_q75,
+       s.cnt AS country_target_count
+FROM r LEFT JOIN s ON r.country = s.country LEFT JOIN q ON r.country = q.country
+"""
+
+_FEATURE_LIST_SQL = (
+    "[" + ", ".join(
+        f"coalesce(CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END, 0.0)"
+        for c in ("year", "deflated_gdp_usd", "us_cpi", "straight_distance_to_capital_km")
+    ) + "]"
+)
+
+FEATURE_MATRIX_BUILD_SQL = f"""
+SELECT 'train' AS split, data_id, {_FEATURE_LIST_SQL} AS features, construction_cost_per_m2_usd AS label FROM cost_train
+UNION ALL
+SELECT 'test', data_id, {_FEATURE_LIST_SQL}, CAST(NULL AS DOUBLE) FROM cost_test
+"""

@@ -520,10 +520,16 @@ def country_model_forecast(spark: SparkSession, data_dir: str, out_dir: str | No
     def fit_one(args):
         g, f = args
         rows = data if g == "global" else data.where(F.col("model_group") == g)
-        return B.fit(COUNTRY_PRESET, rows.where(F.col("fold") != f), "features", "_train_label", "is_val")
+        try:
+            return B.fit(COUNTRY_PRESET, rows.where(F.col("fold") != f), "features", "_train_label", "is_val")
+        except B.EmptyTrainingSet:
+            return None  # every row of this small group sits in fold f: the global fold model stands in
 
     jobs = [(g, f) for g in names for f in range(N_FOLDS)]
     fitted = dict(zip(jobs, parallel_map(fit_one, jobs)))
+    for (g, f), m in list(fitted.items()):
+        if m is None:
+            fitted[(g, f)] = fitted[("global", f)]
     scores = {}
     for g in names:
         rows = data if g == "global" else data.where(F.col("model_group") == g)
@@ -657,3 +663,18 @@ def fit_panel_scorers(spark: SparkSession, data_dir: str, out_dir: str,
         paths[t] = p
     return paths
 
+
+
+def group_kfold_cross_validation(spark: SparkSession, data_dir: str, group: str = "geolocation_name") -> DataFrame:
+    """Five-fold CV of the cost model with whole places per fold (the scheme task detection picks
+    when a group column exists): per fold, the held-out rows and their RMSE, so the score can be
+    compared with the shuffled folds of ``oof_cross_validation``."""
+    from tabforge.operators.folds import group_kfold
+
+    tr, _, feats = cost_frames(spark, data_dir)
+    tr = group_kfold(tr.drop("fold"), group, N_FOLDS, SEED)
+    cv = cross_validate(tr, feats, COST_TARGET, COST_ID, OOF_PRESET)
+    groups = tr.groupBy("fold").agg(F.count_distinct(group).alias("n_groups"))
+    stats = _fold_stats(cv.oof, "rmse").join(groups, "fold", "left")
+    return stats.select(F.col("fold").cast("int"), F.col("n_valid").cast("long"),
+                        F.coalesce(F.col("n_groups"), F.lit(0)).cast("long").alias("n_groups"), "rmse")

@@ -337,3 +337,91 @@ def approx_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact counts and moments with approximate distinct counts for every panel column."""
     return profile.approx_dataset_profile(_panel(spark, data_dir))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL for distribution statistics and metrics
+# ---------------------------------------------------------------------------
+
+_STAT_IN = ", ".join(STAT_COLUMNS)
+_CLEAN_STATS_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in STAT_COLUMNS) + " FROM seq_steps"
+
+DISTRIBUTION_SHAPE_SQL = f"""
+WITH u AS (FROM ({_CLEAN_STATS_SQL}) UNPIVOT INCLUDE NULLS (v FOR column_name IN ({_STAT_IN}))),
+a AS (SELECT column_name, avg(v) AS mean, median(v) AS median, stddev_samp(v) AS std, min(v) AS min, max(v) AS max
+      FROM u GROUP BY 1)
+SELECT *,
+  CASE WHEN mean IS NULL OR median IS NULL OR mean = 0 OR median = 0 THEN NULL
+       WHEN mean / median > 1.5 THEN 'right' WHEN mean / median < 0.67 THEN 'left' ELSE 'symmetric' END AS skew_label,
+  CASE WHEN mean IS NULL OR median IS NULL OR mean = 0 OR median = 0 THEN NULL
+       WHEN mean / median > 1.5 THEN 'log1p' WHEN mean / median < 0.67 THEN 'square' END AS suggestion
+FROM a
+"""
+
+IQR_OUTLIERS_SQL = f"""
+WITH u AS (FROM ({_CLEAN_STATS_SQL}) UNPIVOT INCLUDE NULLS (v FOR column_name IN ({_STAT_IN}))),
+o AS (SELECT column_name, v, row_number() OVER (PARTITION BY column_name ORDER BY v) - 1 AS rk,
+             count(*) OVER (PARTITION BY column_name) AS n FROM u WHERE v IS NOT NULL),
+q AS (SELECT column_name, max(CASE WHEN rk = floor((n - 1) * 0.25 + 0.5) THEN v END) AS q1,
+             max(CASE WHEN rk = floor((n - 1) * 0.75 + 0.5) THEN v END) AS q3 FROM o GROUP BY 1),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q),
+c AS (SELECT f.column_name, count(*) FILTER (WHERE u.v < f.lower OR u.v > f.upper) AS outlier_count
+      FROM f JOIN u USING (column_name) GROUP BY 1)
+SELECT f.column_name, q1, q3, lower, upper, outlier_count,
+       round(100.0 * outlier_count / (SELECT count(*) FROM seq_steps), 2) AS outlier_percentage
+FROM f JOIN c USING (column_name)
+"""
+
+_CORR_COLS = ["seq_ix", "step_in_seq", *SEQ_FEATURES, "t1"]
+
+TARGET_CORRELATION_RANKING_SQL = f"""
+WITH s AS (SELECT CASE WHEN isnan(t0) THEN NULL ELSE t0 END AS y, """ + ", ".join(
+    f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS {c}" for c in _CORR_COLS) + f"""
+  FROM seq_steps),
+u AS (FROM s UNPIVOT (x FOR column_name IN ({", ".join(_CORR_COLS)}))),
+r AS (SELECT column_name, round(covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)), 4) AS r
+      FROM u WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY 1 HAVING var_samp(x) > 0 AND var_samp(y) > 0)
+SELECT column_name, r, CAST(row_number() OVER (ORDER BY abs(r) DESC, column_name) AS INTEGER) AS rank
+FROM r QUALIFY rank <= 20
+"""
+
+MULTI_TARGET_PEARSON_SQL = """
+WITH s AS (SELECT CAST(ts AS DATE) AS day, t0, 0.5 * p0 + 0.3 * p1 AS q0, t1, 0.3 * p4 + 0.4 * p2 * p3 AS q1 FROM seq_steps),
+m AS (SELECT day,
+        CASE WHEN ok0 THEN t0 END AS y0, CASE WHEN ok0 THEN q0 END AS p0_, CASE WHEN ok1 THEN t1 END AS y1,
+        CASE WHEN ok1 THEN q1 END AS p1_
+      FROM (SELECT *, t0 IS NOT NULL AND NOT isnan(t0) AND q0 IS NOT NULL AND NOT isnan(q0) AS ok0,
+                      t1 IS NOT NULL AND NOT isnan(t1) AND q1 IS NOT NULL AND NOT isnan(q1) AS ok1 FROM s)),
+a AS (SELECT day,
+        CASE WHEN count(y0) >= 2 AND var_samp(y0) > 0 AND var_samp(p0_) > 0
+             THEN covar_samp(y0, p0_) / (stddev_samp(y0) * stddev_samp(p0_)) END AS r_t0,
+        CASE WHEN count(y1) >= 2 AND var_samp(y1) > 0 AND var_samp(p1_) > 0
+             THEN covar_samp(y1, p1_) / (stddev_samp(y1) * stddev_samp(p1_)) END AS r_t1
+      FROM m GROUP BY day)
+SELECT day, r_t0, r_t1,
+  CASE WHEN r_t0 IS NULL AND r_t1 IS NULL THEN NULL
+       ELSE (coalesce(0.5 * r_t0, 0) + coalesce(0.5 * r_t1, 0))
+            / ((CASE WHEN r_t0 IS NOT NULL THEN 0.5 ELSE 0 END) + (CASE WHEN r_t1 IS NOT NULL THEN 0.5 ELSE 0 END)) END
+    AS weighted_pearson
+FROM a
+"""
+
+CLASSIFICATION_METRICS_SQL = """
+WITH s AS (SELECT CAST(t0 > 0 AS INTEGER) AS y, 1.0 / (1.0 + exp(-(0.5 * p0 + 0.3 * p1))) AS q FROM seq_steps
+           WHERE t0 IS NOT NULL AND NOT isnan(t0) AND p0 IS NOT NULL AND NOT isnan(p0) AND p1 IS NOT NULL AND NOT isnan(p1)),
+g AS (SELECT q, sum(y) AS pos, count(*) - sum(y) AS neg FROM s GROUP BY q),
+c AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY q ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+      FROM g),
+a AS (SELECT sum(pos) AS p, sum(neg) AS n, sum(pos * (below + 0.5 * neg)) AS num FROM c),
+k AS (SELECT count(*) AS n_rows,
+        avg(-(y * ln(least(greatest(q, 1e-15), 1 - 1e-15)) + (1 - y) * ln(1 - least(greatest(q, 1e-15), 1 - 1e-15))))
+          AS logloss,
+        avg(CASE WHEN (q >= 0.5) = (y = 1) THEN 1.0 ELSE 0.0 END) AS accuracy,
+        sum(CASE WHEN y = 1 AND q >= 0.5 THEN 1 ELSE 0 END) AS tp, sum(CASE WHEN y = 0 AND q >= 0.5 THEN 1 ELSE 0 END) AS fp,
+        sum(CASE WHEN y = 1 AND q < 0.5 THEN 1 ELSE 0 END) AS fn
+      FROM s)
+SELECT k.n_rows AS n, CASE WHEN a.p > 0 AND a.n > 0 THEN a.num / (a.p * a.n) END AS auc, k.logloss, k.accuracy,
+       CASE WHEN 2 * tp + fp + fn > 0 THEN 2.0 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1
+FROM k, a
+"""

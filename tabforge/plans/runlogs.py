@@ -404,3 +404,19 @@ SELECT project_id, count(*) AS n_executions,
        avg(CASE WHEN status = 'success' THEN 1.0 WHEN status = 'error_fixed' THEN 0.5 ELSE 0.0 END) AS executability
 FROM executions GROUP BY project_id
 """
+
+
+RUN_SUMMARY_SQL = "WITH " + _SCORED_SQL + """,
+c AS (SELECT cur.* FROM cur JOIN projects USING (project_id)),
+counts AS (SELECT project_id, count(DISTINCT run_id) AS n_runs FROM c GROUP BY 1),
+feats AS (SELECT project_id, count(DISTINCT f) AS nf FROM (SELECT project_id, unnest(features) AS f FROM c) GROUP BY 1),
+best AS (SELECT project_id, count(*) AS n_scored,
+                arg_min(run_id, (signed, started_at, run_id)) AS best_run_id,
+                arg_min(cv_score, (signed, started_at, run_id)) AS best_score,
+                list(run_id ORDER BY signed, started_at, run_id)[1:5] AS top5
+         FROM scored GROUP BY 1),
+lat AS (SELECT project_id, list(run_id ORDER BY started_at DESC, run_id DESC)[1:10] AS latest10 FROM c GROUP BY 1)
+SELECT counts.project_id, counts.n_runs, coalesce(best.n_scored, 0) AS n_scored, best.best_run_id, best.best_score,
+       coalesce(feats.nf, 0) AS distinct_features, coalesce(best.top5, []) AS top5_run_ids, lat.latest10 AS latest10_run_ids
+FROM counts LEFT JOIN best USING (project_id) LEFT JOIN feats USING (project_id) LEFT JOIN lat USING (project_id)
+"""

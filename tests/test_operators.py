@@ -291,3 +291,12 @@ def test_detection_rules(spark):
     assert detect.problem_type(binary, "y")[1:] == ("binary", "auc")
     multi = spark.createDataFrame([(i, str(i % 5)) for i in range(10)], "id long, y string")
     assert detect.problem_type(multi, "y")[1:] == ("multiclass", "logloss")
+
+
+def test_unshuffled_folds_are_contiguous_and_even(spark):
+    df = spark.createDataFrame([(i,) for i in range(23)], "k long").repartition(4)
+    rows = sorted((r["k"], r["fold"]) for r in kfold(df, "k", 5, shuffle=False).collect())
+    folds = [f for _, f in rows]
+    assert folds == sorted(folds)
+    sizes = [folds.count(f) for f in range(5)]
+    assert max(sizes) - min(sizes) <= 1 and sum(sizes) == 23
