@@ -52,7 +52,7 @@ class BoosterPreset:
     l1: float = 0.0
     l2: float = 0.0
     categorical: bool = False
-    validation_tol: float = 0.001
+    validation_tol: float = 0.01
     early_stop: bool = True
     seed: int = 42
     extra: dict = field(default_factory=dict)
@@ -160,20 +160,27 @@ def fit(preset: BoosterPreset, train: DataFrame, features: str = "features", lab
         validation_col: str | None = "is_val", classifier: bool = False):
     """Fit one booster; rows flagged in ``validation_col`` only watch for early stopping.
 
-    When either side of the split is empty (tiny groups), all rows train and
-    no early stopping applies; with no rows at all ``EmptyTrainingSet`` is raised.
+    When one side of the split is empty (tiny groups), a seeded fifth of the
+    rows is flagged instead, so early stopping still applies; a single row
+    trains without it. With no rows at all ``EmptyTrainingSet`` is raised.
     """
     use_val = validation_col if preset.early_stop else None
+    data = train
     if validation_col:
         counts = {r[0]: r[1] for r in train.groupBy(F.col(validation_col)).count().collect()}
         n_fit, n_val = counts.get(False, 0), counts.get(True, 0)
         if n_fit + n_val == 0:
             raise EmptyTrainingSet(f"preset {preset.name!r}: no training rows")
         if use_val and (n_fit == 0 or n_val == 0):
-            use_val = None
-        data = train if (use_val or n_fit == 0) else train.where(~F.col(validation_col))
-    else:
-        data = train
+            if n_fit + n_val >= 2:
+                data = train.withColumn(validation_col, F.rand(preset.seed) < 0.2)
+                got = {r[0] for r in data.groupBy(validation_col).count().collect()}
+                if got != {True, False}:
+                    use_val = None
+            else:
+                use_val = None
+        if not use_val:
+            data = train
     est = to_estimator(preset, features, label, classifier, use_val)
     return est.fit(data)
 

@@ -20,7 +20,7 @@ from tabforge.functions import metrics as M
 from tabforge.functions.columns import expm1_clipped, floor_at, log1p_safe, nan_to_null
 from tabforge.ml import boosting as B
 
-MAX_PARALLEL_FITS = 8
+MAX_PARALLEL_FITS = 16
 # Rows per partition of a cached training frame. MLlib runs one job per tree level per round,
 # and every job pays for one task per partition, so small frames train from few partitions.
 ROWS_PER_PARTITION = 1_000_000

@@ -533,7 +533,7 @@ FROM p WHERE y IS NOT NULL GROUP BY country
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL for profiling, detection and group statistics
+# The same results stated in SQL: profiling, detection and group statistics
 # ---------------------------------------------------------------------------
 
 _COST_NUMERIC_SQL = "('year', 'deflated_gdp_usd', 'us_cpi', 'straight_distance_to_capital_km', 'construction_cost_per_m2_usd')"

@@ -118,16 +118,24 @@ class Recipe:
     group_stats: bool = False                      # per-country target mean/std/count fitted on train
     label_codes: bool = False                      # integer codes of text columns fitted on train
 
-    def fit_transform(self, train: DataFrame, others: list[DataFrame]) -> tuple[DataFrame, list[DataFrame], list[str]]:
-        """Apply fixed steps, fit the learned ones on ``train``; return frames and feature names."""
+    def fit_transform(self, train: DataFrame, others: list[DataFrame], unsupervised: bool = True,
+                      supervised: bool = True) -> tuple[DataFrame, list[DataFrame], list[str]]:
+        """Apply fixed steps, fit the learned ones on ``train``; return frames and feature names.
+
+        Unsupervised steps (fixed columns, integer codes of text) never look at
+        the target, so cross-validation may fit them once on all training rows
+        (``supervised=False``) and fit only the target statistics inside each
+        fold (``unsupervised=False``).
+        """
         frames = [train, *others]
-        for step in self.steps:
-            frames = [step(f) for f in frames]
-        if self.group_stats and "country" in train.columns:
+        if unsupervised:
+            for step in self.steps:
+                frames = [step(f) for f in frames]
+            if self.label_codes:
+                text = [c for c in ("country", "geolocation_name", "koppen_climate_zone") if c in train.columns]
+                frames = label_encode(frames[0], frames, text)
+        if supervised and self.group_stats and "country" in train.columns:
             frames = group_target_stats(frames[0], frames, "country", COST_TARGET, stats=("mean", "std", "count"))
-        if self.label_codes:
-            text = [c for c in ("country", "geolocation_name", "koppen_climate_zone") if c in train.columns]
-            frames = label_encode(frames[0], frames, text)
         feats = numeric_feature_names(frames[1] if len(frames) > 1 else frames[0])
         return frames[0], frames[1:], feats
 

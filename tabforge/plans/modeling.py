@@ -290,7 +290,7 @@ def adversarial_validation(spark: SparkSession, data_dir: str, threshold: float
     both = R.base_encoded(both)
     feats = [c for c in R.numeric_feature_names(both) if c != "is_test"]
     data = prepare(both, feats, "is_test", COST_ID, "fold")
-    preset = B.BoosterPreset("adversarial", 0.1, 100, max_depth=4, early_stop=False)
+    preset = B.BoosterPreset("adversarial", 0.1, 100, max_depth=4)
 
     def fit_fold(f: int):
         return B.fit(preset, data.where(F.col("fold") != f), "features", "_train_label", None, classifier=True)
@@ -445,15 +445,29 @@ SWEEP = [
 ]
 
 
-def recipe_cv(train: DataFrame, recipe: R.Recipe, preset: B.BoosterPreset) -> tuple[float, list[float]]:
-    """Mean fold RMSE with the recipe's learned steps fitted inside each fold's training rows."""
+def recipe_folds(train: DataFrame, recipe: R.Recipe) -> list[tuple[DataFrame, DataFrame]]:
+    """Per fold: (training frame, held-out frame), assembled and cached. Steps that use the target
+    are fitted on that fold's training rows only; target-free steps once on all rows."""
+    coded, _, _ = recipe.fit_transform(train, [], supervised=False)
+    coded = coded.persist(StorageLevel.MEMORY_AND_DISK)
+
     def one(f: int):
-        fit_rows = train.where(F.col("fold") != f)
-        val_rows = train.where(F.col("fold") == f)
-        a, (b,), feats = recipe.fit_transform(fit_rows, [val_rows])
+        fit_rows = coded.where(F.col("fold") != f)
+        val_rows = coded.where(F.col("fold") == f)
+        a, (b,), feats = recipe.fit_transform(fit_rows, [val_rows], unsupervised=False)
         tr_vec = prepare(a, feats, COST_TARGET, COST_ID, "fold")
+        va_vec = B.assemble(b, feats).withColumn("_label", nan_to_null(F.col(COST_TARGET))).select(
+            "_label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+        return tr_vec, va_vec
+
+    return parallel_map(one, range(N_FOLDS))
+
+
+def recipe_cv(folds: list[tuple[DataFrame, DataFrame]], preset: B.BoosterPreset) -> tuple[float, list[float]]:
+    """Mean fold RMSE of one booster preset over prepared recipe folds."""
+    def one(f: int):
+        tr_vec, va_vec = folds[f]
         model = B.fit(preset, tr_vec, "features", "_train_label", "is_val")
-        va_vec = B.assemble(b, feats).withColumn("_label", nan_to_null(F.col(COST_TARGET)))
         return model.transform(va_vec).agg(M.rmse("_label", "prediction").alias("r")).first()["r"]
 
     scores = [float(s) for s in parallel_map(one, range(N_FOLDS))]
@@ -471,10 +485,13 @@ def recipe_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     results = []
     best = None
     misses = 0
+    prepared: dict[str, list] = {}  # candidates sharing a recipe reuse its fitted folds
     for i, (recipe_name, preset) in enumerate(SWEEP):
         if i >= 3 and misses >= patience:
             break
-        score, _ = recipe_cv(train, R.get_recipe(recipe_name), preset)
+        if recipe_name not in prepared:
+            prepared[recipe_name] = recipe_folds(train, R.get_recipe(recipe_name))
+        score, _ = recipe_cv(prepared[recipe_name], preset)
         improved = best is None or score < best
         if improved:
             best = score

@@ -340,7 +340,7 @@ def approx_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL for distribution statistics and metrics
+# The same results stated in SQL: distribution statistics and metrics
 # ---------------------------------------------------------------------------
 
 _STAT_IN = ", ".join(STAT_COLUMNS)

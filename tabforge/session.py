@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have before we stop broadcasting it.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest number of rows a lookup side may have before we stop broadcasting it
+# (a few columns of a million rows stay well under a hundred megabytes).
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,7 +53,10 @@ def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
 
     Beyond the bound the frame is returned as is and the join falls back to a
-    shuffle join (with adaptive skew handling).
+    shuffle join (with adaptive skew handling). The frame is persisted before
+    it is counted, so the join reuses the counted partitions instead of
+    computing the lookup side a second time.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.limit(max_rows + 1).count()
+    return F.broadcast(cached) if n <= max_rows else cached

@@ -168,7 +168,7 @@ def test_label_codes_sorted_binary_with_unseen_and_null(spark):
     assert [r["c_enc"] for r in b.collect()] == [2, 3, 3]
 
 
-def lag_roll_reference(pdf, group, order, col, lags, windows, m):
+def lag_roll_pandas(pdf, group, order, col, lags, windows, m):
     out = pdf.sort_values(group + order if group else order, kind="mergesort").copy()
     grouped = out.groupby(group, dropna=False)[col] if group else None
     for k in lags:
@@ -200,7 +200,7 @@ def test_lag_rolling_across_blocks_matches_pandas(spark, grouped):
     got = lag_rolling(df, "v", ["step"], group, lags=[1, 3, -2], windows=[2, 5], stats=["mean", "std", "sum"],
                       min_periods=2, block_rows=13).toPandas()
     pdf = pd.DataFrame(rows, columns=["g", "step", "v"])
-    want = lag_roll_reference(pdf, group, ["step"], "v", [1, 3, -2], [2, 5], 2)
+    want = lag_roll_pandas(pdf, group, ["step"], "v", [1, 3, -2], [2, 5], 2)
     got = got.sort_values("step").reset_index(drop=True)
     want = want.sort_values("step").reset_index(drop=True)
     assert len(got) == len(want) == 300
