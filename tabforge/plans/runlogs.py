@@ -22,6 +22,8 @@ from tabforge.sources.tables import load
 # Price used for models missing from the price list (USD per million tokens).
 FALLBACK_INPUT_USD = 5.0
 FALLBACK_OUTPUT_USD = 15.0
+# Exact type for summing USD amounts.
+MONEY = "decimal(38,12)"
 # Share of the budget used above which a cheaper model tier is recommended.
 TIER_FAST_ABOVE = 80.0
 TIER_STANDARD_ABOVE = 50.0
@@ -300,8 +302,10 @@ def budget_status(spark: SparkSession, data_dir: str) -> DataFrame:
     exceeded flag and recommended model tier after every call."""
     c = call_costs(load(spark, data_dir, "llm_calls"), load(spark, data_dir, "prices"))
     proj = load(spark, data_dir, "projects").select("project_id", "budget_usd")
-    c = c.join(maybe_broadcast(proj), "project_id")
-    run = running_aggregates(c, ["project_id"], ["called_at", "call_id"], {"spent_usd": ("sum", "cost_usd", False)})
+    # Costs are summed as decimals, so the running spend is exact whatever the summation order.
+    c = c.join(maybe_broadcast(proj), "project_id").withColumn("_cost", F.col("cost_usd").cast(MONEY))
+    run = running_aggregates(c, ["project_id"], ["called_at", "call_id"], {"_spent": ("sum", "_cost", False)})
+    run = run.withColumn("spent_usd", F.col("_spent").cast("double"))
     budget = F.when(~F.isnan("budget_usd"), F.col("budget_usd"))
     used = F.when(budget.isNotNull(), 100.0 * F.col("spent_usd") / budget)
     tier = F.when(used > TIER_FAST_ABOVE, "fast").when(used > TIER_STANDARD_ABOVE, "standard").otherwise("premium")
@@ -316,8 +320,9 @@ def budget_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BUDGET_STATUS_SQL = "WITH " + _COST_SQL + """,
 s AS (SELECT c.call_id, c.project_id, CASE WHEN isnan(p.budget_usd) THEN NULL ELSE p.budget_usd END AS budget,
-        sum((input_tokens * pin + output_tokens * pout) / 1e6) OVER (PARTITION BY c.project_id ORDER BY c.called_at, c.call_id
-            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spent_usd
+        CAST(sum(CAST((input_tokens * pin + output_tokens * pout) / 1e6 AS DECIMAL(38, 12)))
+             OVER (PARTITION BY c.project_id ORDER BY c.called_at, c.call_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS spent_usd
       FROM c JOIN projects p ON c.project_id = p.project_id)
 SELECT call_id, project_id, spent_usd,
   CASE WHEN budget IS NOT NULL THEN greatest(budget - spent_usd, 0.0) END AS remaining_usd,

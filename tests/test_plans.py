@@ -35,11 +35,6 @@ def test_filters_and_columns_reach_the_scan(spark, tables_dir):
     assert "ReadSchema: struct<data_id:string,construction_cost_per_m2_usd:double>" in scan
 
 
-def _single_partition_windows(text: str) -> list[str]:
-    """Window operators whose input is gathered into one partition, with the gathered columns."""
-    return re.findall(r"Window \[.*?\].*?\n(?:.*\n){0,3}?.*Exchange SinglePartition[^\n]*", text)
-
-
 @pytest.mark.parametrize("name", ["sequence_feature_table", "ungrouped_lag_rolling", "rolling_stats"])
 def test_row_windows_are_partitioned(spark, tables_dir, name):
     df = getattr(panel, name)(spark, tables_dir)
@@ -48,3 +43,9 @@ def test_row_windows_are_partitioned(spark, tables_dir, name):
     for w in re.findall(r"Window \[[^\n]*", text):
         if "partitionBy" not in w and "_size" not in w:
             assert "_block" in w or "_part" in w, w
+
+
+@pytest.mark.parametrize("name", ["sample_values", "top_categories"])
+def test_top_k_lists_are_limited_before_the_shuffle(spark, tables_dir, name):
+    text = plan_text(getattr(cost, name)(spark, tables_dir))
+    assert "WindowGroupLimit" in text and "Partial" in text
