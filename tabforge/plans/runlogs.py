@@ -425,3 +425,13 @@ SELECT counts.project_id, counts.n_runs, coalesce(best.n_scored, 0) AS n_scored,
        coalesce(feats.nf, 0) AS distinct_features, coalesce(best.top5, []) AS top5_run_ids, lat.latest10 AS latest10_run_ids
 FROM counts LEFT JOIN best USING (project_id) LEFT JOIN feats USING (project_id) LEFT JOIN lat USING (project_id)
 """
+
+
+CODE_EXTRACTION_SQL = r"""
+SELECT call_id,
+       coalesce(regexp_matches(response, '(?s)```python(.*?)```'), false) AS has_block,
+       CASE WHEN regexp_matches(response, '(?s)```python(.*?)```')
+            THEN regexp_replace(regexp_extract(response, '(?s)```python(.*?)```', 1), '^\s+|\s+$', '', 'g')
+            ELSE response END AS code
+FROM llm_calls WHERE task_type = 'code'
+"""
