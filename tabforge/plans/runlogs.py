@@ -435,3 +435,11 @@ SELECT call_id,
             ELSE response END AS code
 FROM llm_calls WHERE task_type = 'code'
 """
+
+
+EXPERIMENT_HISTORY_UPSERT_SQL = "WITH " + _CURRENT_SQL + """,
+v AS (SELECT run_id, count(DISTINCT logged_at) AS n_versions FROM runs GROUP BY 1)
+SELECT cur.run_id, cur.project_id, cur.started_at, cur.logged_at, cur.strategy, cur.model_family, cur.cv_score,
+       cur.cv_std, cur.public_score, cur.features, cur.params, cur.success, CAST(v.n_versions AS INTEGER) AS n_versions
+FROM cur JOIN v USING (run_id)
+"""
