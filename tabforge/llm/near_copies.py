@@ -130,8 +130,15 @@ def _set_rows(column: pa.Array, size: int) -> dict[str, pa.Array]:
     return {"set_id": pa.array(np.concatenate(ids)), "grams": pa.array(sets, pa.binary())}
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose exact sets are similar enough."""
+def _verified(pairs: DataFrame, df: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose exact sets are similar enough.
+
+    Only the sets of these pairs are made from the texts again and shuffled.
+    """
+    pairs = stored(pairs, "pairs")
+    involved = maybe_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
+    sets = map_texts(df, text, [], SETS, lambda column: _set_rows(column, size)).join(involved, "set_id", "left_semi")
+    sets = stored(sets.groupBy("set_id").agg(F.first("grams").alias("grams")), "sets")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,15 +176,11 @@ def link_sets(df: DataFrame, text: str, planned: DataFrame, size: int, percent:
     places = stored(met.join(members.select("group_id", "set_id"), "group_id").select("gram", "set_id"), "places")
     first = places.groupBy("gram").agg(F.min("set_id").alias("b"))
 
-    involved = maybe_broadcast(places.select("set_id").distinct())
-    sets = map_texts(df, text, [], SETS, lambda column: _set_rows(column, size)).join(involved, "set_id", "left_semi")
-    sets = stored(sets.groupBy("set_id").agg(F.first("grams").alias("grams")), "sets")
-
     stars = places.join(first, "gram").where("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct()
     x, y = bitmaps.alias("x"), bitmaps.alias("y")
     near = stars.join(x, F.col("a") == F.col("x.set_id")).join(y, F.col("b") == F.col("y.set_id")).where(_may_link("x", "y", percent))
     best = near.select("a", "b", _difference("x", "y").alias("d")).groupBy("a").agg(F.min(F.struct("d", "b")).alias("s")).select("a", "s.b")
-    links = stored(_verified(best, sets, percent), "links")
+    links = stored(_verified(best, df, text, size, percent), "links")
     roots = components(links).withColumnRenamed("node", "set_id")
 
     rooted = places.join(roots, "set_id", "left").select("gram", "set_id", F.coalesce("root", "set_id").alias("root"))
@@ -187,7 +190,7 @@ def link_sets(df: DataFrame, text: str, planned: DataFrame, size: int, percent:
     x, y = open_places.where("root <> main").alias("x"), open_places.alias("y")
     across = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y", percent))
     pairs = across.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
-    more = _verified(pairs, sets, percent)
+    more = _verified(pairs, df, text, size, percent)
     return components(links.unionAll(more)).withColumnRenamed("node", "set_id")
 
 
