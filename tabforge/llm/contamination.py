@@ -132,7 +132,7 @@ def find_leaks(
     """
     made = set(LEAKS.names)
     keep = [c for c in (keep if keep is not None else df.columns) if c not in made and c != text]
-    found = T.StructType([T.StructField("found", T.ArrayType(LEAKS))])
+    found = T.StructType([T.StructField("_leaks", T.ArrayType(LEAKS))])
     result = df.select(*keep).limit(0).select(*keep, *(F.lit(None).cast(f.dataType).alias(f.name) for f in LEAKS.fields))
     for index in item_blocks(items, item_id, item_text, size, contained):
         sent = df.sparkSession.sparkContext.broadcast(index)
@@ -143,10 +143,10 @@ def find_leaks(
                 for grams in shingle_sets(texts, index.size):
                     rows.append([{"item_id": index.ids[k], "item_shingles": len(index.sets[k]), "shared_shingles": n, "containment": n / len(index.sets[k])} for k, n in index.search(grams)])
             kind = pa.list_(pa.struct([("item_id", pa.int64()), ("item_shingles", pa.int64()), ("shared_shingles", pa.int64()), ("containment", pa.float64())]))
-            return {"found": pa.array(rows, kind), None: np.array([len(r) > 0 for r in rows], bool)}
+            return {"_leaks": pa.array(rows, kind), None: np.array([len(r) > 0 for r in rows], bool)}
 
         part = map_texts(df, text, keep, found, search)
-        result = result.unionAll(part.select(*keep, F.inline("found")))
+        result = result.unionAll(part.select(*keep, F.inline("_leaks")))
     return result
 
 

@@ -51,7 +51,7 @@ def features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = find_words(texts, SPACES, LOWER_ASCII)
     shape, text = shapes(texts, words), words.text
     follows = text[1:] == text[:-1]
-    same = np.r_[False, follows & (words.hashes[1:] == words.hashes[:-1])]
+    same = np.r_[False, follows & (words.hashes[1:] == words.hashes[:-1])][: len(text)]
     shape[same] = np.uint64(1)  # a word written again at once has a shape of its own
     owner, found = [text, text], [words.hashes, mix(shape)]
     for k, x in enumerate((words.hashes, shape)):

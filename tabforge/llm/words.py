@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CHUNK_BYTES = 1 << 20
+#: Most rows that a task has results of in memory.
+BATCH_ROWS = 1024
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: White space and every other ASCII character that is no letter or digit.
@@ -186,7 +188,7 @@ def map_texts(
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(k, BATCH_ROWS) for whole in batches for k in range(0, whole.num_rows, BATCH_ROWS)):
             made = work(batch.column(0))
             columns = [*batch.columns[1:], *(made[n] for n in names)]
             columns = [x if isinstance(x, (pa.Array, pa.ChunkedArray)) else pa.array(x) for x in columns]
