@@ -6,8 +6,8 @@ Equal sets count once, and sets of one size with identical prefixes form a group
 
 1. Groups that share a prefix shingle are found from counts by shingle, and groups
    that share none are done.
-2. The groups are expanded, and every set is held against the first set of a shingle
-   that it resembles most. Verified pairs are links, and links join components.
+2. The groups are expanded, and every set is held against a few sets of each shingle,
+   of which those that it resembles most are verified. Such pairs are links, and links join components.
 3. What is left are pairs across components that share a prefix shingle. A bitmap of
    each set bounds the pair's difference from below; what passes is verified too.
 
@@ -39,6 +39,8 @@ SPACES = byte_table(WHITE_SPACE)
 #: Places of the table of word counts: a word counts as often as all words of its place.
 COUNT_PLACES_LOG2 = 20
 BITMAP_WORDS = 16
+#: Sets of each prefix shingle that all others with it are held against first.
+PIVOTS = 6
 BITMAP = [f"bits{i}" for i in range(BITMAP_WORDS)]
 
 LONG = T.LongType()
@@ -170,16 +172,20 @@ def link_sets(df: DataFrame, text: str, planned: DataFrame, size: int, percent:
     )
     bitmaps = members.select("set_id", F.col("n_shingles").alias("n"), *(F.col("bits")[i].alias(b) for i, b in enumerate(BITMAP)))
     groups = planned.where("n_shingles > 0").select("group_id", F.explode("prefix").alias("gram"))
-    shared = groups.groupBy("gram").agg(F.min("group_id").alias("first"), F.max("group_id").alias("last")).where("first <> last").select("gram")
+    shared = maybe_broadcast(groups.groupBy("gram").count().where("count > 1").select("gram"))
     crowded = members.groupBy("group_id").agg(F.count("*").alias("n")).where("n > 1").select("group_id", F.col("group_id").alias("gram"))
     met = groups.join(shared, "gram").select("group_id", "gram").distinct().unionAll(crowded)
     places = stored(met.join(members.select("group_id", "set_id"), "group_id").select("gram", "set_id"), "places")
-    first = places.groupBy("gram").agg(F.min("set_id").alias("b"))
+    pivots = places.groupBy("gram").agg(*(F.min(F.struct(F.xxhash64("set_id", F.lit(k)), "set_id"))["set_id"].alias(f"b{k}") for k in range(PIVOTS)))
+    pivots = pivots.select("gram", F.explode(F.array_distinct(F.array(*(f"b{k}" for k in range(PIVOTS))))).alias("b"))
 
-    stars = places.join(first, "gram").where("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct()
+    stars = places.join(pivots, "gram").where("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct()
     x, y = bitmaps.alias("x"), bitmaps.alias("y")
     near = stars.join(x, F.col("a") == F.col("x.set_id")).join(y, F.col("b") == F.col("y.set_id")).where(_may_link("x", "y", percent))
-    best = near.select("a", "b", _difference("x", "y").alias("d")).groupBy("a").agg(F.min(F.struct("d", "b")).alias("s")).select("a", "s.b")
+    near = near.select("a", "b", _difference("x", "y").alias("d"))
+    closest = near.groupBy("a").agg(F.min(F.struct("d", "b")).alias("s")).select("a", "s.b")
+    lowest = near.groupBy("a").agg(F.min("b").alias("b"))  # joins the pivots' own components
+    best = closest.unionAll(lowest).distinct()
     links = stored(_verified(best, df, text, size, percent), "links")
     roots = components(links).withColumnRenamed("node", "set_id")
 
