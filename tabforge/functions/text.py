@@ -90,7 +90,10 @@ def extract_code(text: str | Column) -> Column:
 
 
 def _valid_json(s: Column) -> Column:
-    return F.try_parse_json(s).isNotNull()
+    """Whether the whole text is one JSON value: the parser ignores what follows a value, so the text is also tried inside others."""
+    alone = F.try_parse_json(F.concat(F.lit("["), s, F.lit("]"))).isNotNull()
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), s, F.lit("}"))).isNotNull()
+    return F.try_parse_json(s).isNotNull() & alone & member
 
 
 def braces_span(text: str | Column) -> Column:

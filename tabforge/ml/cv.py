@@ -60,12 +60,12 @@ def parallel_map(fn, items, workers: int | None = None):
 
 
 def prepare(df: DataFrame, features: list[str], label: str, key: str, fold_col: str,
-            log_target: bool = False, inner_seed: int = 43) -> DataFrame:
+            log_target: bool = False, inner_seed: int = 43, carry: tuple[str, ...] = ()) -> DataFrame:
     """Key, fold, label, training label (log1p when asked), early-stopping flag and feature vector, cached."""
     y = nan_to_null(F.col(label).cast("double"))
     base = df.withColumn("_label", y).withColumn("_train_label", log1p_safe(y) if log_target else y)
     base = base.withColumn("is_val", B.inner_validation(key, inner_seed))
-    vec = B.assemble(base, features, "features").select(key, fold_col, "_label", "_train_label", "is_val", "features")
+    vec = B.assemble(base, features, "features").select(key, fold_col, *carry, "_label", "_train_label", "is_val", "features")
     return sized(vec.persist(StorageLevel.MEMORY_AND_DISK))
 
 
@@ -91,15 +91,16 @@ def cross_validate(
     log_target: bool = False,
     metric: str = "rmse",
     floor_predictions: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> CVResult:
     """Fit one model per fold on the other folds and predict the fold.
 
     Rows must carry ``fold_col``; rows with a NULL label must be removed by
     the caller. Returns out-of-fold predictions on the original scale and
-    each fold's ``metric``.
+    each fold's ``metric``. The columns ``carry`` stay with their rows.
     """
     preset.check()
-    data = prepare(df, features, label, key, fold_col, log_target)
+    data = prepare(df, features, label, key, fold_col, log_target, carry=carry)
 
     def fit_fold(f: int):
         train = data.where(F.col(fold_col) != f)
@@ -114,7 +115,7 @@ def cross_validate(
             p = expm1_clipped(p)
         if floor_predictions:
             p = floor_at(p)
-        parts.append(pred.select(key, F.col(fold_col).cast("int").alias("fold"), F.col("_label").alias("label"),
+        parts.append(pred.select(key, *carry, F.col(fold_col).cast("int").alias("fold"), F.col("_label").alias("label"),
                                  p.alias("prediction")))
     oof = parts[0]
     for p in parts[1:]:

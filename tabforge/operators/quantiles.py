@@ -18,6 +18,7 @@ trillion-row group needs only a few scans. The answer is exact.
 
 from __future__ import annotations
 
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -71,10 +72,11 @@ def select_ranks(
         return (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
 
     for _ in range(max_rounds):
-        big = state.filter(F.col("m") > final_rows)
+        open_bracket = (F.col("m") > final_rows) & ~F.coalesce(F.col("lo") == F.col("hi"), F.lit(False))
+        big = state.filter(open_bracket)
         if big.limit(1).count() == 0:
             break
-        small = state.filter(F.col("m") <= final_rows)
+        small = state.filter(~open_bracket)
         big_b = maybe_broadcast(big)
         joined = vals.join(big_b, _null_safe_on(vals, big_b, keys_eff, pre)).filter(
             in_bracket(F.col("v"), F.col("lo"), F.col("hi"))
@@ -110,7 +112,10 @@ def select_ranks(
         # The per-request state is small; checkpointing it keeps every round's plan flat.
         state = cut_lineage(small.unionByName(upd))
 
-    st_b = maybe_broadcast(state)
+    # A bracket whose ends are equal is the answer, however many rows hold that value.
+    found = F.coalesce(F.col("lo") == F.col("hi"), F.lit(False))
+    known = state.filter(found).select(*[F.col(pre + k).alias(k) for k in keys_eff], "qid", F.col("lo").alias("value"))
+    st_b = maybe_broadcast(state.filter(~found))
     cand = vals.join(st_b, _null_safe_on(vals, st_b, keys_eff, pre)).filter(
         in_bracket(F.col("v"), F.col("lo"), F.col("hi"))
     )
@@ -119,6 +124,7 @@ def select_ranks(
         cand.withColumn("rn", F.row_number().over(w) - 1)
         .filter(F.col("rn") == F.col("j"))
         .select(*[F.col(pre + k).alias(k) for k in keys_eff], "qid", F.col("v").alias("value"))
+        .unionByName(known)
     )
     if not keys:
         picked = picked.drop(_DUMMY)
@@ -151,7 +157,10 @@ def exact_quantiles(
     for name, (method, q) in spec.items():
         pos = (F.col("n") - 1) * F.lit(float(q))
         if method == "nearest":
-            reqs.append(counts.select(*keys_eff, F.lit(name).alias("qid"), F.floor(pos + 0.5).alias("k")))
+            share = Fraction(q).limit_denominator(1_000_000)  # whole numbers: no rounding of the rank
+            top, bottom = F.lit(2 * share.numerator), F.lit(2 * share.denominator)
+            rank = F.floor(((F.col("n") - 1) * top + share.denominator).cast("decimal(38,0)") / bottom)
+            reqs.append(counts.select(*keys_eff, F.lit(name).alias("qid"), rank.cast("long").alias("k")))
         elif method == "linear":
             reqs.append(counts.select(*keys_eff, F.lit(name + "#lo").alias("qid"), F.floor(pos).alias("k")))
             reqs.append(counts.select(*keys_eff, F.lit(name + "#hi").alias("qid"), F.ceil(pos).alias("k")))

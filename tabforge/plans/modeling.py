@@ -310,10 +310,8 @@ def adversarial_validation(spark: SparkSession, data_dir: str, threshold: float
 def oof_error_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold RMSLE of a cross-validated cost model, per country."""
     tr, _, feats = cost_frames(spark, data_dir)
-    cv = cross_validate(tr, feats, COST_TARGET, COST_ID, OOF_PRESET, floor_predictions=True)
-    countries = tr.select(COST_ID, "country").dropDuplicates([COST_ID])
-    j = cv.oof.join(countries, COST_ID, "left")
-    return j.groupBy("country").agg(F.count(F.lit(1)).alias("n"), M.rmsle("label", "prediction").alias("rmsle"))
+    cv = cross_validate(tr, feats, COST_TARGET, COST_ID, OOF_PRESET, floor_predictions=True, carry=("country",))
+    return cv.oof.groupBy("country").agg(F.count(F.lit(1)).alias("n"), M.rmsle("label", "prediction").alias("rmsle"))
 
 
 # ---------------------------------------------------------------------------

@@ -17,6 +17,7 @@ from tabforge.functions.features import interaction_features as add_interactions
 from tabforge.operators import profile
 from tabforge.operators.binning import approx_quantile_bin, quantile_bin
 from tabforge.operators.windows import lag_rolling
+from tabforge.session import work_dir
 from tabforge.sources.tables import SEQ_FEATURES, load
 
 SEQ_KEYS = ["seq_ix", "step_in_seq", "ingested_at"]
@@ -57,13 +58,11 @@ def feature_columns() -> list[str]:
 
 
 def sequence_feature_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Per-sequence lag and rolling features of p0 for every delivered step; written as Parquet
-    when ``out_path`` is given."""
-    feats = sequence_features(_panel(spark, data_dir))
-    if out_path:
-        feats.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return feats
+    """Per-sequence lag and rolling features of p0 for every delivered step, written as Parquet to
+    ``out_path`` (a new folder below the shared checkpoint folder by default)."""
+    out_path = out_path or f"{work_dir(spark, 'sequence_feature_table')}/features"
+    sequence_features(_panel(spark, data_dir)).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def _lag_sql(k):

@@ -111,6 +111,14 @@ def load_train_test(
     for p in (train_path, test_path):
         if not _exists(spark, p):
             raise FileNotFoundError(f"table not found: {p}")
+    for path, schema, split in ((train_path, train_schema, "train"), (test_path, test_schema, "test")):
+        if schema is not None:  # reading with a schema fills missing columns with nulls, so look at the file's own first
+            own = read_table(spark, path).columns
+            missing = [c for c in schema.names if c not in own]
+            if missing:
+                raise ValueError(f"{split} has no column {', '.join(map(repr, missing))}")
+            if split == "test" and target in own:
+                raise ValueError(f"target column {target!r} must not be in test")
     train = read_table(spark, train_path, train_schema)
     test = read_table(spark, test_path, test_schema)
     check_pair(train, test, target)

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from job_checks import data_root
 from tabforge.functions import metrics as M
 from tabforge.ml import boosting as B
 from tabforge.plans import modeling
