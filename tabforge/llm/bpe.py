@@ -31,8 +31,8 @@ from tabforge.llm.words import map_texts
 from tabforge.sources.tables import load
 
 WORD_FILE = "word_bpe_49k.json"
-#: Words whose encoding a task remembers; beyond that it starts afresh.
-REMEMBERED = 500_000
+#: Words whose encoding a task remembers before it forgets those not met lately.
+REMEMBERED = 1 << 17
 NEVER = 1 << 60
 
 IDS = T.StructType(
@@ -53,17 +53,23 @@ def byte_letters() -> list[str]:
 
 
 class Memory(dict):
-    """What ``make`` gives for a key, remembered for so many keys (texts only up to a length)."""
+    """What ``make`` gives for a key, remembered for at most ``most`` keys (texts only up to a length).
+
+    When half of them are new, the other half goes, but for those met again since.
+    """
 
     def __init__(self, make, most: int = REMEMBERED, longest: int | None = None):
         super().__init__()
-        self.make, self.most, self.longest = make, most, longest
+        self.make, self.half, self.longest, self.older = make, most // 2, longest, {}
 
     def __missing__(self, key):
-        if len(self) >= self.most:
-            self.clear()
-        value = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
         if self.longest is None or len(key) <= self.longest:
+            if len(self) >= self.half:
+                self.older = dict(self)
+                self.clear()
             self[key] = value
         return value
 

@@ -194,6 +194,7 @@ def map_texts(
             columns = [x if isinstance(x, (pa.Array, pa.ChunkedArray)) else pa.array(x) for x in columns]
             result = pa.RecordBatch.from_arrays(columns, names=out.names)
             yield result.filter(pa.array(made[None])) if None in made else result
+        pa.default_memory_pool().release_unused()  # the process stays for later tasks
 
     chosen = df.select(F.col(text).cast("string").alias("t"), *(F.col(c).alias(n) for c, n in zip(keep, inner)))
     return chosen.mapInArrow(run, out).toDF(*keep, *names)
