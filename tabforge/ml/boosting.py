@@ -11,10 +11,9 @@ round budget, tree size, sampling). ``to_estimator`` maps it onto
 Settings MLlib cannot honour (DART or GOSS boosting, L1/L2 leaf penalties)
 are rejected with an error that names them, never silently dropped.
 
-Training always keeps a validation split inside the training rows: MLlib
-stops adding trees once a round improves the validation loss by less than
-``validation_tol`` of its value and returns the best prefix of trees, so a
-preset's ``rounds`` is an upper bound.
+A fit trains all of the preset's ``rounds`` on all rows that it is given. MLlib's own
+early stopping isn't used: it ends at the first round that gains too little, which is
+often the second, because the first tree enters at full weight.
 """
 
 from __future__ import annotations
@@ -26,10 +25,10 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.functions.columns import nan_to_null, seed_hash
+from tabforge.functions.columns import nan_to_null
 
 SUPPORTED_BOOSTING = ("gbdt",)
 
@@ -52,8 +51,6 @@ class BoosterPreset:
     l1: float = 0.0
     l2: float = 0.0
     categorical: bool = False
-    validation_tol: float = 0.01
-    early_stop: bool = True
     seed: int = 42
     extra: dict = field(default_factory=dict)
 
@@ -98,9 +95,9 @@ class BoosterPreset:
 
 
 # Regression presets of the three single-machine boosters, on MLlib trees.
-LEAFWISE = BoosterPreset("leafwise", 0.05, 1000, num_leaves=31, min_rows_per_leaf=20, subsample=0.8, feature_fraction=0.8)
-DEPTHWISE = BoosterPreset("depthwise", 0.05, 1000, max_depth=6, min_rows_per_leaf=1, subsample=0.8, feature_fraction=0.8)
-CATEGORICAL = BoosterPreset("categorical", 0.05, 1000, max_depth=6, categorical=True)
+LEAFWISE = BoosterPreset("leafwise", 0.05, 100, num_leaves=31, min_rows_per_leaf=20, subsample=0.8, feature_fraction=0.8)
+DEPTHWISE = BoosterPreset("depthwise", 0.05, 100, max_depth=6, min_rows_per_leaf=1, subsample=0.8, feature_fraction=0.8)
+CATEGORICAL = BoosterPreset("categorical", 0.05, 100, max_depth=6, categorical=True)
 PRESETS = {p.name: p for p in (LEAFWISE, DEPTHWISE, CATEGORICAL)}
 
 
@@ -119,7 +116,7 @@ def get_preset(name: str) -> BoosterPreset:
 
 
 def to_estimator(preset: BoosterPreset, features: str = "features", label: str = "label",
-                 classifier: bool = False, validation_col: str | None = "is_val"):
+                 classifier: bool = False):
     """An MLlib GBT estimator for the preset (after checking that every setting is supported)."""
     preset.check()
     cls = GBTClassifier if classifier else GBTRegressor
@@ -130,9 +127,6 @@ def to_estimator(preset: BoosterPreset, features: str = "features", label: str =
     )
     if preset.feature_fraction < 1.0:
         kw["featureSubsetStrategy"] = str(preset.feature_fraction)
-    if validation_col:
-        kw["validationIndicatorCol"] = validation_col
-        kw["validationTol"] = float(preset.validation_tol)
     if not classifier:
         kw["lossType"] = "squared"
     return cls(**kw)
@@ -147,42 +141,16 @@ def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataF
     return va.transform(filled).drop(*[f"_f_{i}" for i in range(len(features))])
 
 
-def inner_validation(key: str | Column, seed: int = 43, share_in_10: int = 1) -> Column:
-    """Flag for the inner early-stopping split: ``hash(seed, key) mod 10 < share_in_10``."""
-    return F.pmod(seed_hash(key, seed), F.lit(10)) < share_in_10
-
-
 class EmptyTrainingSet(ValueError):
     """No rows to fit on."""
 
 
 def fit(preset: BoosterPreset, train: DataFrame, features: str = "features", label: str = "label",
-        validation_col: str | None = "is_val", classifier: bool = False):
-    """Fit one booster; rows flagged in ``validation_col`` only watch for early stopping.
-
-    When one side of the split is empty (tiny groups), a seeded fifth of the
-    rows is flagged instead, so early stopping still applies; a single row
-    trains without it. With no rows at all ``EmptyTrainingSet`` is raised.
-    """
-    use_val = validation_col if preset.early_stop else None
-    data = train
-    if validation_col:
-        counts = {r[0]: r[1] for r in train.groupBy(F.col(validation_col)).count().collect()}
-        n_fit, n_val = counts.get(False, 0), counts.get(True, 0)
-        if n_fit + n_val == 0:
-            raise EmptyTrainingSet(f"preset {preset.name!r}: no training rows")
-        if use_val and (n_fit == 0 or n_val == 0):
-            if n_fit + n_val >= 2:
-                data = train.withColumn(validation_col, F.rand(preset.seed) < 0.2)
-                got = {r[0] for r in data.groupBy(validation_col).count().collect()}
-                if got != {True, False}:
-                    use_val = None
-            else:
-                use_val = None
-        if not use_val:
-            data = train
-    est = to_estimator(preset, features, label, classifier, use_val)
-    return est.fit(data)
+        classifier: bool = False):
+    """Fit one booster on all rows of ``train``; ``EmptyTrainingSet`` is raised when there are none."""
+    if train.isEmpty():
+        raise EmptyTrainingSet(f"preset {preset.name!r}: no training rows")
+    return to_estimator(preset, features, label, classifier).fit(train)
 
 
 def rounds_used(model) -> int:

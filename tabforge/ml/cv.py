@@ -60,12 +60,11 @@ def parallel_map(fn, items, workers: int | None = None):
 
 
 def prepare(df: DataFrame, features: list[str], label: str, key: str, fold_col: str,
-            log_target: bool = False, inner_seed: int = 43, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Key, fold, label, training label (log1p when asked), early-stopping flag and feature vector, cached."""
+            log_target: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Key, fold, label, training label (log1p when asked) and feature vector, cached."""
     y = nan_to_null(F.col(label).cast("double"))
     base = df.withColumn("_label", y).withColumn("_train_label", log1p_safe(y) if log_target else y)
-    base = base.withColumn("is_val", B.inner_validation(key, inner_seed))
-    vec = B.assemble(base, features, "features").select(key, fold_col, *carry, "_label", "_train_label", "is_val", "features")
+    vec = B.assemble(base, features, "features").select(key, fold_col, *carry, "_label", "_train_label", "features")
     return sized(vec.persist(StorageLevel.MEMORY_AND_DISK))
 
 
@@ -104,7 +103,7 @@ def cross_validate(
 
     def fit_fold(f: int):
         train = data.where(F.col(fold_col) != f)
-        return B.fit(preset, train, "features", "_train_label", "is_val")
+        return B.fit(preset, train, "features", "_train_label")
 
     models = parallel_map(fit_fold, range(n_folds))
     parts = []

@@ -118,7 +118,7 @@ def _categorical_frames(tr: DataFrame, te: DataFrame):
 
 def boosted_regressor_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           presets: list[B.BoosterPreset] | None = None) -> DataFrame:
-    """Fit each preset on folds 1-4 (early stopping on an inner split), score fold 0, save the model."""
+    """Fit each preset on folds 1-4 score fold 0, save the model."""
     out = _out(spark, "boosted_regressor_fit", out_dir)
     presets = presets or REGRESSOR_PRESETS
     for p in presets:
@@ -130,7 +130,7 @@ def boosted_regressor_fit(spark: SparkSession, data_dir: str, out_dir: str | Non
         frame, names = (cat_tr, feats + cat_feats) if p.categorical else (tr, feats)
         data = prepare(frame, names, COST_TARGET, COST_ID, "fold")
         train = data.where(F.col("fold") != 0)
-        model = B.fit(p, train, "features", "_train_label", "is_val")
+        model = B.fit(p, train, "features", "_train_label")
         model.write().overwrite().save(f"{out}/models/{p.name}")
         scored = model.transform(data)
         row = scored.agg(
@@ -143,6 +143,17 @@ def boosted_regressor_fit(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.createDataFrame(rows, "preset string, rounds int, train_rmse double, valid_rmse double")
 
 
+def stopping_point(losses: list[float], patience: int) -> tuple[int, int]:
+    """Index of the best round when training stops, and how many rounds were trained by then."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            return best, i + 1
+    return best, len(losses)
+
+
 def early_stopping_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          patience: int = 50, max_rounds: int = 1000, learning_rate: float = 0.05) -> DataFrame:
     """Train and validation RMSE per round, stopping ``patience`` rounds after the best.
@@ -164,15 +175,14 @@ def early_stopping_curve(spark: SparkSession, data_dir: str, out_dir: str | None
     preset = replace(B.LEAFWISE, learning_rate=learning_rate, name="curve")
     k = min(2 * patience, max_rounds)
     while True:
-        model = B.fit(preset.with_rounds(k), train, "features", "label", validation_col=None)
+        model = B.fit(preset.with_rounds(k), train, "features", "label")
         vloss = B.rmse_curve(model, valid)
-        best = min(range(len(vloss)), key=lambda i: (vloss[i], i))
-        if best + patience < len(vloss) or k >= max_rounds:
+        best, stop = stopping_point(vloss, patience)
+        if stop < len(vloss) or stop == best + 1 + patience or k >= max_rounds:
             break
         k = min(2 * k, max_rounds)
-    stop = min(best + 1 + patience, len(vloss))
     tloss = B.rmse_curve(model, train)
-    kept = B.fit(preset.with_rounds(best + 1), train, "features", "label", validation_col=None)
+    kept = B.fit(preset.with_rounds(best + 1), train, "features", "label")
     kept.write().overwrite().save(f"{out}/model")
     held_rmse = kept.transform(held).agg(M.rmse("label", "prediction").alias("r")).first()["r"]
     _write_report(spark, f"{out}/report", {"best_round": best + 1, "rounds_trained": stop, "heldout_rmse": held_rmse})
@@ -187,28 +197,30 @@ def early_stopping_curve(spark: SparkSession, data_dir: str, out_dir: str | None
 OOF_PRESET = B.LEAFWISE.with_rounds(500)
 
 
-def oof_cross_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def oof_cross_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         preset: B.BoosterPreset = OOF_PRESET) -> DataFrame:
     """Out-of-fold predictions for every kept training row, with fold RMSEs and saved fold models."""
     out = _out(spark, "oof_cross_validation", out_dir)
     tr, _, feats = cost_frames(spark, data_dir)
-    cv = cross_validate(tr, feats, COST_TARGET, COST_ID, OOF_PRESET)
+    cv = cross_validate(tr, feats, COST_TARGET, COST_ID, preset)
     for i, m in enumerate(cv.models):
         m.write().overwrite().save(f"{out}/models/fold_{i}")
     _write_report(spark, f"{out}/report", {"fold_rmse": cv.fold_scores, "mean": cv.mean, "std": cv.std})
     return cv.oof.select(COST_ID, "fold", "label", "prediction")
 
 
-def feature_importance_ranking(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
+def feature_importance_ranking(spark: SparkSession, data_dir: str, top_n: int = 20,
+                               preset: B.BoosterPreset = OOF_PRESET) -> DataFrame:
     """Mean normalised importance of each feature over the five fold models; the top N."""
     tr, _, feats = cost_frames(spark, data_dir)
-    cv = cross_validate(tr, feats, COST_TARGET, COST_ID, OOF_PRESET)
+    cv = cross_validate(tr, feats, COST_TARGET, COST_ID, preset)
     imp = mean_importance(cv.models, feats)
     ranked = sorted(imp.items(), key=lambda kv: (-kv[1], kv[0]))[:top_n]
     return spark.createDataFrame([(f, float(v), i + 1) for i, (f, v) in enumerate(ranked)],
                                  "feature string, importance double, rank int")
 
 
-GENERIC_PRESET = B.BoosterPreset("generic", 0.05, 100, max_depth=6, early_stop=False)
+GENERIC_PRESET = B.BoosterPreset("generic", 0.05, 100, max_depth=6)
 
 
 def generic_experiment_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +233,7 @@ def generic_experiment_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled.withColumn("mean_fold_rmsle", F.lit(cv.mean))
 
 
-LOG_PRESET = B.BoosterPreset("log_target", 0.03, 3000, max_depth=6)
+LOG_PRESET = B.BoosterPreset("log_target", 0.03, 100, max_depth=6)
 
 
 def _log_cv(spark: SparkSession, data_dir: str):
@@ -272,7 +284,7 @@ def refit_and_predict(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = _out(spark, "refit_and_predict", out_dir)
     tr, te, feats = cost_frames(spark, data_dir, recipe, non_negative=log_target)
     data = prepare(tr, feats, COST_TARGET, COST_ID, "fold", log_target)
-    model = B.fit(preset, data, "features", "_train_label", "is_val")
+    model = B.fit(preset, data, "features", "_train_label")
     path = f"{out}/model"
     model.write().overwrite().save(path)
     loaded = GBTRegressionModel.load(path)
@@ -293,7 +305,7 @@ def adversarial_validation(spark: SparkSession, data_dir: str, threshold: float
     preset = B.BoosterPreset("adversarial", 0.1, 100, max_depth=4)
 
     def fit_fold(f: int):
-        return B.fit(preset, data.where(F.col("fold") != f), "features", "_train_label", None, classifier=True)
+        return B.fit(preset, data.where(F.col("fold") != f), "features", "_train_label", classifier=True)
 
     models = parallel_map(fit_fold, range(N_FOLDS))
     parts = [B.positive_probability(m.transform(data.where(F.col("fold") == f))) for f, m in enumerate(models)]
@@ -310,7 +322,7 @@ def adversarial_validation(spark: SparkSession, data_dir: str, threshold: float
 def oof_error_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold RMSLE of a cross-validated cost model, per country."""
     tr, _, feats = cost_frames(spark, data_dir)
-    cv = cross_validate(tr, feats, COST_TARGET, COST_ID, OOF_PRESET, floor_predictions=True, carry=("country",))
+    cv = cross_validate(tr, feats, COST_TARGET, COST_ID, B.LEAFWISE, floor_predictions=True, carry=("country",))
     return cv.oof.groupBy("country").agg(F.count(F.lit(1)).alias("n"), M.rmsle("label", "prediction").alias("rmsle"))
 
 
@@ -339,7 +351,8 @@ def _chained_oof(data: DataFrame, fold_models: list[list], key: str, n_folds: in
     return oof
 
 
-def stacked_cost_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stacked_cost_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          presets: list[B.BoosterPreset] = STACK_PRESETS) -> DataFrame:
     """Three boosted-tree presets' OOF predictions stacked by a log-scale ridge; test predictions."""
     out = _out(spark, "stacked_cost_forecast", out_dir)
     tr, te, feats = cost_frames(spark, data_dir, R.STACKED, non_negative=True)
@@ -347,12 +360,12 @@ def stacked_cost_forecast(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     def fit_one(args):
         p, f = args
-        return B.fit(p, data.where(F.col("fold") != f), "features", "_train_label", "is_val")
+        return B.fit(p, data.where(F.col("fold") != f), "features", "_train_label")
 
-    jobs = [(p, f) for p in STACK_PRESETS for f in range(N_FOLDS)]
+    jobs = [(p, f) for p in presets for f in range(N_FOLDS)]
     fitted = parallel_map(fit_one, jobs)
-    fold_models = [fitted[i * N_FOLDS:(i + 1) * N_FOLDS] for i in range(len(STACK_PRESETS))]
-    k = len(STACK_PRESETS)
+    fold_models = [fitted[i * N_FOLDS:(i + 1) * N_FOLDS] for i in range(len(presets))]
+    k = len(presets)
     z = {f"z{i}": F.log1p(F.greatest(F.col(f"p{i}"), F.lit(0.0))) for i in range(k)}
     oof = _chained_oof(data, fold_models, COST_ID, N_FOLDS).withColumns(z).withColumn("y", F.log1p("_label"))
     oof = oof.persist(StorageLevel.MEMORY_AND_DISK)
@@ -379,9 +392,9 @@ def stacked_cost_forecast(spark: SparkSession, data_dir: str, out_dir: str | Non
     result = cur.select(COST_ID, floor_at(F.expm1(ridge.predict())).alias(COST_TARGET))
     write_predictions(result, COST_ID, COST_TARGET, f"{out}/submission")
     report = {"weights": ridge.weights, "intercept": ridge.intercept, "in_sample_rmsle": in_sample,
-              "cv_rmsle": cv_rmsle, "presets": [p.name for p in STACK_PRESETS]}
+              "cv_rmsle": cv_rmsle, "presets": [p.name for p in presets]}
     _write_report(spark, f"{out}/report", report)
-    _record(spark, out, "stacked", None, feats, {"presets": ",".join(p.name for p in STACK_PRESETS)},
+    _record(spark, out, "stacked", None, feats, {"presets": ",".join(p.name for p in presets)},
             notes=json.dumps(report), cv_score=cv_rmsle, cv_std=None)
     return result
 
@@ -403,17 +416,18 @@ def get_strategy(name: str) -> B.BoosterPreset:
 
 
 def feedback_strategy_run(spark: SparkSession, data_dir: str, strategy: str = "default",
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None, rounds: int | None = None) -> DataFrame:
     """Cross-validate one named strategy, refit on all rows, write the submission and append
     a run record whose public score is filled in later."""
     preset = get_strategy(strategy)
+    preset = preset.with_rounds(rounds or preset.rounds)
     out = _out(spark, "feedback_strategy_run", out_dir)
     tr, te, feats = cost_frames(spark, data_dir, R.STACKED)
     data = prepare(tr, feats, COST_TARGET, COST_ID, "fold")
 
     def fit_one(f):
         rows = data if f is None else data.where(F.col("fold") != f)
-        return B.fit(preset, rows, "features", "_train_label", "is_val")
+        return B.fit(preset, rows, "features", "_train_label")
 
     models = parallel_map(fit_one, [*range(N_FOLDS), None])
     parts = [models[f].transform(data.where(F.col("fold") == f)).select("fold", "_label", floor_at("prediction").alias("p"))
@@ -465,14 +479,15 @@ def recipe_cv(folds: list[tuple[DataFrame, DataFrame]], preset: B.BoosterPreset)
     """Mean fold RMSE of one booster preset over prepared recipe folds."""
     def one(f: int):
         tr_vec, va_vec = folds[f]
-        model = B.fit(preset, tr_vec, "features", "_train_label", "is_val")
+        model = B.fit(preset, tr_vec, "features", "_train_label")
         return model.transform(va_vec).agg(M.rmse("_label", "prediction").alias("r")).first()["r"]
 
     scores = [float(s) for s in parallel_map(one, range(N_FOLDS))]
     return sum(scores) / len(scores), scores
 
 
-def recipe_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None, patience: int = 3) -> DataFrame:
+def recipe_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None, patience: int = 3,
+                 candidates: list[tuple[str, B.BoosterPreset]] = SWEEP) -> DataFrame:
     """Seven recipe/booster candidates on shared folds; stop after ``patience`` non-improving
     candidates (the first three always run); refit the winner and write its test predictions."""
     out = _out(spark, "recipe_sweep", out_dir)
@@ -484,7 +499,7 @@ def recipe_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     best = None
     misses = 0
     prepared: dict[str, list] = {}  # candidates sharing a recipe reuse its fitted folds
-    for i, (recipe_name, preset) in enumerate(SWEEP):
+    for i, (recipe_name, preset) in enumerate(candidates):
         if i >= 3 and misses >= patience:
             break
         if recipe_name not in prepared:
@@ -502,9 +517,9 @@ def recipe_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     rows = [(*r, rank[r[0]]) for r in results]
     win = order[0]
     recipe = R.get_recipe(win[1])
-    preset = SWEEP[win[0] - 1][1]
+    preset = candidates[win[0] - 1][1]
     a, (b,), feats = recipe.fit_transform(train, [test])
-    model = B.fit(preset, prepare(a, feats, COST_TARGET, COST_ID, "fold"), "features", "_train_label", "is_val")
+    model = B.fit(preset, prepare(a, feats, COST_TARGET, COST_ID, "fold"), "features", "_train_label")
     pred = ensemble_predict([model], b, feats, COST_ID, "_p")
     write_predictions(pred.select(COST_ID, floor_at("_p").alias(COST_TARGET)), COST_ID, COST_TARGET,
                       f"{out}/submission")
@@ -518,7 +533,7 @@ MIN_GROUP_ROWS = 5
 
 
 def country_model_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           min_rows: int = MIN_GROUP_ROWS) -> DataFrame:
+                           min_rows: int = MIN_GROUP_ROWS, preset: B.BoosterPreset = COUNTRY_PRESET) -> DataFrame:
     """A five-fold ensemble per country (and a global one for the rest); each test row is
     predicted by its country's ensemble."""
     out = _out(spark, "country_model_forecast", out_dir)
@@ -527,16 +542,14 @@ def country_model_forecast(spark: SparkSession, data_dir: str, out_dir: str | No
               .agg(F.count(F.lit(1)).alias("n")).collect()}
     groups = sorted(g for g, n in counts.items() if n >= min_rows)
     tagged_tr = tr.withColumn("model_group", F.when(F.col("country").isin(groups), F.col("country")).otherwise("global"))
-    data = prepare(tagged_tr, feats, COST_TARGET, COST_ID, "fold").join(
-        tagged_tr.select(COST_ID, "model_group").dropDuplicates([COST_ID]), COST_ID
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    data = prepare(tagged_tr, feats, COST_TARGET, COST_ID, "fold", carry=("model_group",))
     names = [*groups, "global"]
 
     def fit_one(args):
         g, f = args
         rows = data if g == "global" else data.where(F.col("model_group") == g)
         try:
-            return B.fit(COUNTRY_PRESET, rows.where(F.col("fold") != f), "features", "_train_label", "is_val")
+            return B.fit(preset, rows.where(F.col("fold") != f), "features", "_train_label")
         except B.EmptyTrainingSet:
             return None  # every row of this small group sits in fold f: the global fold model stands in
 
@@ -576,7 +589,7 @@ def country_model_forecast(spark: SparkSession, data_dir: str, out_dir: str | No
 # Panel models
 # ---------------------------------------------------------------------------
 
-PANEL_PRESET = B.BoosterPreset("panel", 0.05, 1000, num_leaves=31, min_rows_per_leaf=20, subsample=0.8,
+PANEL_PRESET = B.BoosterPreset("panel", 0.05, 100, num_leaves=31, min_rows_per_leaf=20, subsample=0.8,
                                feature_fraction=0.8)
 
 
@@ -638,7 +651,7 @@ def sequence_cv_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
     def fit_one(args):
         t, f = args
         d = data[t]
-        return B.fit(preset, d if f is None else d.where(F.col("fold") != f), "features", "_train_label", "is_val")
+        return B.fit(preset, d if f is None else d.where(F.col("fold") != f), "features", "_train_label")
 
     jobs = [(t, f) for t in ("t0", "t1") for f in [*range(N_FOLDS), None]]
     fitted = dict(zip(jobs, parallel_map(fit_one, jobs)))
@@ -669,7 +682,7 @@ def fit_panel_scorers(spark: SparkSession, data_dir: str, out_dir: str,
     def one(t):
         rows = raw.where(nan_to_null(F.col(t)).isNotNull()).withColumn("_key", _panel_key())
         d = prepare(rows, SEQ_FEATURES, t, "_key", "seq_ix")
-        m = B.fit(preset, d, "features", "_train_label", "is_val")
+        m = B.fit(preset, d, "features", "_train_label")
         path = f"{out_dir}/{t}"
         m.write().overwrite().save(path)
         return t, path
@@ -688,7 +701,7 @@ def group_kfold_cross_validation(spark: SparkSession, data_dir: str, group: str
 
     tr, _, feats = cost_frames(spark, data_dir)
     tr = group_kfold(tr.drop("fold"), group, N_FOLDS, SEED)
-    cv = cross_validate(tr, feats, COST_TARGET, COST_ID, OOF_PRESET)
+    cv = cross_validate(tr, feats, COST_TARGET, COST_ID, B.LEAFWISE)
     groups = tr.groupBy("fold").agg(F.count_distinct(group).alias("n_groups"))
     stats = _fold_stats(cv.oof, "rmse").join(groups, "fold", "left")
     return stats.select(F.col("fold").cast("int"), F.col("n_valid").cast("long"),

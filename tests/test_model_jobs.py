@@ -13,6 +13,8 @@ from tabforge.ml import boosting as B
 from tabforge.plans import modeling
 from tabforge.session import work_dir
 
+#: The jobs' laws don't depend on how long they train.
+SHORT = B.LEAFWISE.with_rounds(5)
 FOLDERS = ["sf0.001"] + (["odd"] if os.path.isdir(os.path.join(data_root(), "odd")) else [])
 
 
@@ -26,7 +28,7 @@ def _train_median_rmsle(spark, data_dir):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_oof_rows_once_and_generic_cv_beats_median(spark, folder):
     d = os.path.join(data_root(), folder)
-    oof = modeling.oof_cross_validation(spark, d)
+    oof = modeling.oof_cross_validation(spark, d, preset=SHORT)
     n_kept = spark.read.parquet(f"{d}/cost_train.parquet").where(
         F.col("construction_cost_per_m2_usd").isNotNull() & ~F.isnan("construction_cost_per_m2_usd")).count()
     assert oof.count() == n_kept
@@ -46,7 +48,7 @@ def test_strategy_names_and_unsupported_settings_fail_by_name(spark, tables_dir)
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_country_forecast_covers_every_test_row(spark, folder):
     d = os.path.join(data_root(), folder)
-    out = modeling.country_model_forecast(spark, d)
+    out = modeling.country_model_forecast(spark, d, preset=SHORT)
     test_ids = spark.read.parquet(f"{d}/cost_test.parquet").select("data_id")
     assert out.count() == test_ids.count() == out.select("data_id").distinct().count()
     assert out.where(F.col("construction_cost_per_m2_usd").isNull() | (F.col("construction_cost_per_m2_usd") < 0)).count() == 0
@@ -54,13 +56,13 @@ def test_country_forecast_covers_every_test_row(spark, folder):
 
 def test_stacked_forecast_and_refit_write_submissions(spark, tables_dir):
     out = work_dir(spark, "test-stack")
-    pred = modeling.stacked_cost_forecast(spark, tables_dir, out)
+    pred = modeling.stacked_cost_forecast(spark, tables_dir, out, [p.with_rounds(5) for p in modeling.STACK_PRESETS])
     n_test = spark.read.parquet(f"{tables_dir}/cost_test.parquet").count()
     assert pred.count() == n_test and pred.where(F.col("construction_cost_per_m2_usd").isNull()).count() == 0
     sub = spark.read.option("header", True).csv(f"{out}/submission")
     assert sub.columns == ["data_id", "construction_cost_per_m2_usd"] and sub.count() == n_test
     assert spark.read.json(f"{out}/run_log").count() == 1
-    refit = modeling.refit_and_predict(spark, tables_dir, work_dir(spark, "test-refit"))
+    refit = modeling.refit_and_predict(spark, tables_dir, work_dir(spark, "test-refit"), preset=SHORT)
     assert refit.count() == n_test
 
 
@@ -86,7 +88,7 @@ def test_early_stopping_curve_laws(spark, tables_dir):
 
 
 def test_recipe_sweep_laws(spark, tables_dir):
-    rows = modeling.recipe_sweep(spark, tables_dir, work_dir(spark, "test-sweep")).orderBy("candidate").collect()
+    rows = modeling.recipe_sweep(spark, tables_dir, work_dir(spark, "test-sweep"), candidates=[(r, p.with_rounds(3 + i)) for i, (r, p) in enumerate(modeling.SWEEP)]).orderBy("candidate").collect()
     assert 3 <= len(rows) <= 7 and [r["candidate"] for r in rows] == list(range(1, len(rows) + 1))
     if len(rows) < 7:
         assert not any(r["improved"] for r in rows[-3:])
@@ -97,6 +99,21 @@ def test_recipe_sweep_laws(spark, tables_dir):
 def test_adversarial_and_importances(spark, tables_dir):
     a = modeling.adversarial_validation(spark, tables_dir).first()
     assert 0.0 <= a["auc"] <= 1.0 and a["status"] in ("ok", "shift") and "AUC" in a["message"]
-    imp = modeling.feature_importance_ranking(spark, tables_dir).collect()
+    imp = modeling.feature_importance_ranking(spark, tables_dir, preset=SHORT).collect()
     assert [r["rank"] for r in imp] == list(range(1, len(imp) + 1))
     assert sum(r["importance"] for r in imp) <= 1.0 + 1e-9
+
+
+def test_fits_train_every_round_on_every_row(spark, tables_dir):
+    tr, _, feats = modeling.cost_frames(spark, tables_dir)
+    data = B.assemble(tr, feats).select("features", F.col("construction_cost_per_m2_usd").alias("label")).cache()
+    for preset in (B.LEAFWISE, B.CATEGORICAL):
+        assert B.rounds_used(B.fit(preset.with_rounds(12), data)) == 12
+    stump = B.BoosterPreset("whole", 1.0, 1, max_depth=1)
+    fitted = B.fit(stump, data).transform(data)  # leaves hold the means of all their rows
+    assert fitted.agg(F.abs(F.avg("prediction") - F.avg("label"))).first()[0] < 1e-6
+
+
+def test_training_stops_at_the_first_gap():
+    assert modeling.stopping_point([5, 4, 4, 4, 1], 2) == (1, 4)
+    assert modeling.stopping_point([5, 4, 3], 2) == (2, 3)

@@ -58,7 +58,7 @@ def test_cross_validation_is_out_of_fold_and_beats_the_mean(spark):
 
 def test_fold_models_never_saw_their_rows(spark):
     df = kfold(planted(spark, 200), "key")
-    preset = B.BoosterPreset("t", 0.3, 5, max_depth=2, early_stop=False)
+    preset = B.BoosterPreset("t", 0.3, 5, max_depth=2)
     cv = cross_validate(df, ["p0", "p1"], "y", "key", preset)
     # Changing the labels of fold 0 must not change fold 0's out-of-fold predictions.
     moved = df.withColumn("y", F.when(F.col("fold") == 0, F.col("y") + 100.0).otherwise(F.col("y")))
