@@ -45,7 +45,7 @@ class TokenCounter:
             symbol.setdefault(a + b, 256 + rank)
         self.words = Splitter(WORDS)
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
-        self.memory = Memory(self.count_word, longest=64)
+        self.memory = Memory(self.count_word, most=1 << 19, longest=64)  # counts are small
 
     def count_word(self, word: str) -> int:
         symbols = list(word.encode())
