@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabforge.functions import metrics as M
 from tabforge.functions import text as X
+from tabforge.functions.columns import nan_to_null
 from tabforge.operators.ordering import rank_within
 from tabforge.operators.windows import running_aggregates
-from tabforge.session import maybe_broadcast, work_dir
+from tabforge.session import cut_lineage, maybe_broadcast, work_dir
 from tabforge.sources import history as H
 from tabforge.sources.tables import load
 
@@ -247,6 +249,73 @@ FROM g GROUP BY project_id
 """
 
 
+def diagnostic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a run's cost model errs: out-of-fold RMSLE per country, beside the gap between the
+    run's cross-validation and public scores. Runs missing from the log keep their rows."""
+    oof = load(spark, data_dir, "oof_predictions")
+    pairs = oof.where(nan_to_null(F.col("label")).isNotNull() & nan_to_null(F.col("prediction")).isNotNull())
+    errors = pairs.groupBy("run_id", "country").agg(
+        F.count(F.lit(1)).alias("n"), M.rmsle("label", "prediction").alias("rmsle")
+    )
+    scores = H.current_versions(_runs(spark, data_dir)).select(
+        "run_id", *(nan_to_null(F.col(c)).alias(c) for c in ("cv_score", "public_score"))
+    )
+    return errors.join(scores, "run_id", "left").select(
+        "run_id", "country", "n", "rmsle", "cv_score", "public_score",
+        (F.col("public_score") - F.col("cv_score")).alias("gap"),
+    )
+
+
+DIAGNOSTIC_REPORT_SQL = "WITH " + _CURRENT_SQL + """,
+s AS (SELECT run_id, CASE WHEN NOT isnan(cv_score) THEN cv_score END AS cv_score,
+             CASE WHEN NOT isnan(public_score) THEN public_score END AS public_score FROM cur),
+p AS (SELECT *, coalesce(NOT isnan(label) AND NOT isnan(prediction), false) AS usable FROM oof_predictions),
+e AS (SELECT run_id, country, count(*) FILTER (WHERE usable) AS n,
+             sqrt(avg(power(ln(1 + greatest(prediction, 0)) - ln(1 + greatest(label, 0)), 2)) FILTER (WHERE usable)) AS rmsle
+      FROM p GROUP BY run_id, country HAVING count(*) FILTER (WHERE usable) > 0)
+SELECT e.run_id, country, n, rmsle, cv_score, public_score, public_score - cv_score AS gap
+FROM e LEFT JOIN s ON e.run_id = s.run_id
+"""
+
+
+def public_score_update(spark: SparkSession, data_dir: str, log_path: str | None = None) -> DataFrame:
+    """Fill in public scores that arrived after submission, and report the runs that had none.
+
+    The score of the latest complete upload of a run's file makes a new version of the run.
+    Versions are appended to the run log at ``log_path``, which continues the ``runs`` table;
+    nothing written before changes. Runs without such an upload are ``waiting``.
+    """
+    log_path = log_path or f"{work_dir(spark, 'public_score_update')}/run_log"
+    log = H.as_records(_runs(spark, data_dir))
+    if H.has_run_log(spark, log_path):
+        log = log.unionByName(H.read_run_log(spark, log_path))
+    unscored = H.current_versions(log).where(
+        F.col("submission_path").isNotNull() & nan_to_null(F.col("public_score")).isNull()
+    )
+    uploads = load(spark, data_dir, "submissions").where(
+        (F.col("status") == "complete") & nan_to_null(F.col("public_score")).isNotNull()
+    )
+    latest = uploads.groupBy("submission_path").agg(
+        F.max_by("public_score", F.struct("submitted_at", "submission_id")).alias("public_score")
+    )
+    # Kept apart from the log, which the next step extends.
+    found = cut_lineage(unscored.drop("public_score").join(latest, "submission_path", "left"))
+    later = F.greatest(F.localtimestamp(), F.col("logged_at") + F.expr("INTERVAL 1 MICROSECOND"))
+    H.append_versions(found.where(F.col("public_score").isNotNull()).withColumn("logged_at", later), log_path)
+    state = F.when(F.col("public_score").isNull(), "waiting").otherwise("filled")
+    return found.select("run_id", "project_id", "submission_path", "public_score", state.alias("state"))
+
+
+PUBLIC_SCORE_UPDATE_SQL = "WITH " + _CURRENT_SQL + """,
+unscored AS (SELECT * FROM cur WHERE submission_path IS NOT NULL AND (public_score IS NULL OR isnan(public_score))),
+latest AS (SELECT submission_path, arg_max(public_score, (submitted_at, submission_id)) AS score FROM submissions
+           WHERE status = 'complete' AND public_score IS NOT NULL AND NOT isnan(public_score) GROUP BY 1)
+SELECT run_id, project_id, u.submission_path, score AS public_score,
+       CASE WHEN score IS NULL THEN 'waiting' ELSE 'filled' END AS state
+FROM unscored u LEFT JOIN latest l ON u.submission_path = l.submission_path
+"""
+
+
 # ---------------------------------------------------------------------------
 # Model calls: cost and budget
 # ---------------------------------------------------------------------------
@@ -411,6 +480,47 @@ FROM executions GROUP BY project_id
 """
 
 
+def strategy_payoff_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which strategies pay off: runs, how many beat their project's best score so far, what
+    their model calls cost and how often their code failed.
+
+    Calls and executions are summed by run first, so a strategy or project with most of the
+    rows costs no more than others."""
+    runs = H.current_versions(_runs(spark, data_dir)).select("run_id", "strategy")
+    better = F.coalesce(F.col("signed") < F.col("_prev_best"), F.lit(False))
+    scored = _progress(scored_runs(spark, data_dir)).select("run_id", better.cast("int").alias("improved"))
+    calls = call_costs(load(spark, data_dir, "llm_calls"), load(spark, data_dir, "prices"))
+    costs = calls.where("run_id IS NOT NULL").groupBy("run_id").agg(F.sum(F.col("cost_usd").cast(MONEY)).alias("cost"))
+    failed = ~F.coalesce(F.col("status").isin("success", "error_fixed"), F.lit(False))
+    executions = load(spark, data_dir, "executions").where("run_id IS NOT NULL").groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(failed).alias("failed")
+    )
+    whole = runs.join(scored, "run_id", "left").join(costs, "run_id", "left").join(executions, "run_id", "left")
+    return whole.groupBy("strategy").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.count("improved").alias("n_scored"),
+        F.coalesce(F.sum("improved"), F.lit(0)).cast("long").alias("n_improved"),
+        F.coalesce(F.sum("cost").cast("double"), F.lit(0.0)).alias("cost_usd"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_executions"),
+        F.coalesce(F.sum("failed"), F.lit(0)).cast("long").alias("n_failed"),
+    )
+
+
+STRATEGY_PAYOFF_REPORT_SQL = "WITH " + _SCORED_SQL + "," + _COST_SQL + """,
+w AS (SELECT run_id, signed < min(signed) OVER (PARTITION BY project_id ORDER BY started_at, run_id
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS better FROM scored),
+k AS (SELECT l.run_id, sum(CAST((c.input_tokens * pin + c.output_tokens * pout) / 1e6 AS DECIMAL(38, 12))) AS cost
+      FROM c JOIN llm_calls l ON c.call_id = l.call_id GROUP BY l.run_id),
+e AS (SELECT run_id, count(*) AS n,
+             count(*) FILTER (WHERE coalesce(status NOT IN ('success', 'error_fixed'), true)) AS failed
+      FROM executions GROUP BY run_id)
+SELECT strategy, count(*) AS n_runs, count(w.run_id) AS n_scored, count(*) FILTER (WHERE better) AS n_improved,
+       coalesce(CAST(sum(cost) AS DOUBLE), 0.0) AS cost_usd,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS n_executions, CAST(coalesce(sum(failed), 0) AS BIGINT) AS n_failed
+FROM cur LEFT JOIN w ON cur.run_id = w.run_id LEFT JOIN k ON cur.run_id = k.run_id LEFT JOIN e ON cur.run_id = e.run_id
+GROUP BY strategy
+"""
+
+
 RUN_SUMMARY_SQL = "WITH " + _SCORED_SQL + """,
 c AS (SELECT cur.* FROM cur JOIN projects USING (project_id)),
 counts AS (SELECT project_id, count(DISTINCT run_id) AS n_runs FROM c GROUP BY 1),
