@@ -269,7 +269,7 @@ def diagnostic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 DIAGNOSTIC_REPORT_SQL = "WITH " + _CURRENT_SQL + """,
 s AS (SELECT run_id, CASE WHEN NOT isnan(cv_score) THEN cv_score END AS cv_score,
              CASE WHEN NOT isnan(public_score) THEN public_score END AS public_score FROM cur),
-p AS (SELECT *, coalesce(NOT isnan(label) AND NOT isnan(prediction), false) AS usable FROM oof_predictions),
+p AS (SELECT *, coalesce(label::VARCHAR <> 'nan' AND prediction::VARCHAR <> 'nan', false) AS usable FROM oof_predictions),
 e AS (SELECT run_id, country, count(*) FILTER (WHERE usable) AS n,
              sqrt(avg(power(ln(1 + greatest(prediction, 0)) - ln(1 + greatest(label, 0)), 2)) FILTER (WHERE usable)) AS rmsle
       FROM p GROUP BY run_id, country HAVING count(*) FILTER (WHERE usable) > 0)
