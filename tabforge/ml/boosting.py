@@ -11,9 +11,11 @@ round budget, tree size, sampling). ``to_estimator`` maps it onto
 Settings MLlib cannot honour (DART or GOSS boosting, L1/L2 leaf penalties)
 are rejected with an error that names them, never silently dropped.
 
-A fit trains all of the preset's ``rounds`` on all rows that it is given. MLlib's own
-early stopping isn't used: it ends at the first round that gains too little, which is
-often the second, because the first tree enters at full weight.
+A preset without ``patience`` trains all of its ``rounds``. With it, ``rounds`` is a
+ceiling: a part of the rows is set aside, training stops after ``patience`` rounds without
+a new lowest loss on them, and the model is fitted again on all rows with the best count.
+MLlib's own early stopping isn't used: it ends at the first round that gains too little,
+which is often the second, because the first tree enters at full weight.
 """
 
 from __future__ import annotations
@@ -25,12 +27,15 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.functions.columns import nan_to_null
+from tabforge.functions.columns import nan_to_null, seed_hash
 
 SUPPORTED_BOOSTING = ("gbdt",)
+# Rows are dealt into this many parts by a hash of their own, apart from the folds'; one part is watched.
+PARTS = 10
+PART_SEED = 43
 
 
 class UnsupportedSetting(ValueError):
@@ -42,6 +47,7 @@ class BoosterPreset:
     name: str
     learning_rate: float = 0.05
     rounds: int = 1000
+    patience: int | None = None
     num_leaves: int | None = None
     max_depth: int | None = None
     min_rows_per_leaf: int = 1
@@ -83,21 +89,22 @@ class BoosterPreset:
         return self
 
     def with_rounds(self, rounds: int) -> "BoosterPreset":
-        return replace(self, rounds=rounds)
+        """The preset with exactly this many rounds."""
+        return replace(self, rounds=rounds, patience=None)
 
     def params(self) -> dict:
         """The preset as a flat text map, for experiment records."""
         return {k: str(v) for k, v in {
-            "name": self.name, "learning_rate": self.learning_rate, "rounds": self.rounds,
+            "name": self.name, "learning_rate": self.learning_rate, "rounds": self.rounds, "patience": self.patience,
             "num_leaves": self.num_leaves, "max_depth": self.depth, "min_rows_per_leaf": self.min_rows_per_leaf,
             "subsample": self.subsample, "feature_fraction": self.feature_fraction,
         }.items()}
 
 
 # Regression presets of the three single-machine boosters, on MLlib trees.
-LEAFWISE = BoosterPreset("leafwise", 0.05, 100, num_leaves=31, min_rows_per_leaf=20, subsample=0.8, feature_fraction=0.8)
-DEPTHWISE = BoosterPreset("depthwise", 0.05, 100, max_depth=6, min_rows_per_leaf=1, subsample=0.8, feature_fraction=0.8)
-CATEGORICAL = BoosterPreset("categorical", 0.05, 100, max_depth=6, categorical=True)
+LEAFWISE = BoosterPreset("leafwise", 0.05, 1000, 50, num_leaves=31, min_rows_per_leaf=20, subsample=0.8, feature_fraction=0.8)
+DEPTHWISE = BoosterPreset("depthwise", 0.05, 1000, 50, max_depth=6, min_rows_per_leaf=1, subsample=0.8, feature_fraction=0.8)
+CATEGORICAL = BoosterPreset("categorical", 0.05, 1000, 50, max_depth=6, categorical=True)
 PRESETS = {p.name: p for p in (LEAFWISE, DEPTHWISE, CATEGORICAL)}
 
 
@@ -145,11 +152,54 @@ class EmptyTrainingSet(ValueError):
     """No rows to fit on."""
 
 
+def part(key: str) -> Column:
+    """The part of a row for patience; rows that share the key share the part."""
+    return F.coalesce(F.pmod(seed_hash(key, PART_SEED), F.lit(PARTS)), F.lit(0)).cast("int")
+
+
+def stopping_point(losses: list[float], patience: int) -> tuple[int, int]:
+    """Index of the best round when training stops, and how many rounds were trained by then."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            return best, i + 1
+    return best, len(losses)
+
+
+def grow(preset: BoosterPreset, train: DataFrame, watched: DataFrame, features: str = "features", label: str = "label"):
+    """Train until ``patience`` rounds bring no new lowest RMSE on ``watched``, or to the preset's ceiling.
+
+    Returns the model and its watched loss by round; it may hold some rounds past the stopping point.
+    Trees of a longer fit extend those of a shorter one (each round's tree depends only on
+    earlier rounds and a per-round seed), so the fit is grown in doubling chunks.
+    """
+    k = min(2 * preset.patience, preset.rounds)
+    while True:
+        model = fit(preset.with_rounds(k), train, features, label)
+        losses = rmse_curve(model, watched)
+        best, stop = stopping_point(losses, preset.patience)
+        if stop == best + 1 + preset.patience or k >= preset.rounds:
+            return model, losses
+        k = min(2 * k, preset.rounds)
+
+
 def fit(preset: BoosterPreset, train: DataFrame, features: str = "features", label: str = "label",
         classifier: bool = False):
-    """Fit one booster on all rows of ``train``; ``EmptyTrainingSet`` is raised when there are none."""
+    """Fit one booster on all rows of ``train``; ``EmptyTrainingSet`` is raised when there are none.
+
+    A preset with ``patience`` needs the column ``_part`` (see ``part``): the lowest part present
+    is watched while the others train, to find the number of rounds.
+    """
     if train.isEmpty():
         raise EmptyTrainingSet(f"preset {preset.name!r}: no training rows")
+    if preset.patience is not None:
+        if classifier:
+            raise UnsupportedSetting(f"preset {preset.name!r}: patience={preset.patience} for a classifier")
+        lowest = train.agg(F.min("_part")).first()[0]
+        _, losses = grow(preset, train.where(F.col("_part") != lowest), train.where(F.col("_part") == lowest), features, label)
+        preset = preset.with_rounds(stopping_point(losses, preset.patience)[0] + 1)
     return to_estimator(preset, features, label, classifier).fit(train)
 
 

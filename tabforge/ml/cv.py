@@ -60,11 +60,15 @@ def parallel_map(fn, items, workers: int | None = None):
 
 
 def prepare(df: DataFrame, features: list[str], label: str, key: str, fold_col: str,
-            log_target: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Key, fold, label, training label (log1p when asked) and feature vector, cached."""
+            log_target: bool = False, carry: tuple[str, ...] = (), together: str | None = None) -> DataFrame:
+    """Key, fold, label, training label (log1p when asked), feature vector and part, cached.
+
+    Rows alike in ``together`` (the key when not given) are in the same part.
+    """
     y = nan_to_null(F.col(label).cast("double"))
     base = df.withColumn("_label", y).withColumn("_train_label", log1p_safe(y) if log_target else y)
-    vec = B.assemble(base, features, "features").select(key, fold_col, *carry, "_label", "_train_label", "features")
+    base = base.withColumn("_part", B.part(together or key))
+    vec = B.assemble(base, features, "features").select(key, fold_col, *carry, "_label", "_train_label", "_part", "features")
     return sized(vec.persist(StorageLevel.MEMORY_AND_DISK))
 
 
@@ -91,15 +95,18 @@ def cross_validate(
     metric: str = "rmse",
     floor_predictions: bool = False,
     carry: tuple[str, ...] = (),
+    together: str | None = None,
 ) -> CVResult:
     """Fit one model per fold on the other folds and predict the fold.
 
     Rows must carry ``fold_col``; rows with a NULL label must be removed by
     the caller. Returns out-of-fold predictions on the original scale and
-    each fold's ``metric``. The columns ``carry`` stay with their rows.
+    each fold's ``metric``. The columns ``carry`` stay with their rows. Folds that keep
+    groups whole name the group in ``together``, so that the rows watched by a preset with
+    patience are whole groups too.
     """
     preset.check()
-    data = prepare(df, features, label, key, fold_col, log_target, carry=carry)
+    data = prepare(df, features, label, key, fold_col, log_target, carry=carry, together=together)
 
     def fit_fold(f: int):
         train = data.where(F.col(fold_col) != f)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tabforge.functions import metrics as M
 from tabforge.functions.columns import floor_at, nan_to_null, seed_hash
 from tabforge.ml import boosting as B
+from tabforge.ml.boosting import stopping_point
 from tabforge.ml.cv import CVResult, cross_validate, ensemble_predict, mean_importance, parallel_map, prepare
 from tabforge.ml.evaluate import auc as exact_auc
 from tabforge.ml.stacking import fit_ridge
@@ -143,25 +144,11 @@ def boosted_regressor_fit(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.createDataFrame(rows, "preset string, rounds int, train_rmse double, valid_rmse double")
 
 
-def stopping_point(losses: list[float], patience: int) -> tuple[int, int]:
-    """Index of the best round when training stops, and how many rounds were trained by then."""
-    best = 0
-    for i, loss in enumerate(losses):
-        if loss < losses[best]:
-            best = i
-        elif i - best >= patience:
-            return best, i + 1
-    return best, len(losses)
-
-
 def early_stopping_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          patience: int = 50, max_rounds: int = 1000, learning_rate: float = 0.05) -> DataFrame:
     """Train and validation RMSE per round, stopping ``patience`` rounds after the best.
 
-    Trees of a longer fit extend those of a shorter one (each round's tree
-    depends only on earlier rounds and a per-round seed), so the fit is
-    grown in doubling chunks until the best round is ``patience`` rounds
-    behind, and the kept model is refitted at exactly the best round.
+    The kept model is refitted at exactly the best round.
     """
     out = _out(spark, "early_stopping_curve", out_dir)
     tr, _, feats = cost_frames(spark, data_dir)
@@ -172,15 +159,9 @@ def early_stopping_curve(spark: SparkSession, data_dir: str, out_dir: str | None
     train = data.where((F.col("fold") != 0) & ~F.col("_inner"))
     valid = data.where((F.col("fold") != 0) & F.col("_inner"))
     held = data.where(F.col("fold") == 0)
-    preset = replace(B.LEAFWISE, learning_rate=learning_rate, name="curve")
-    k = min(2 * patience, max_rounds)
-    while True:
-        model = B.fit(preset.with_rounds(k), train, "features", "label")
-        vloss = B.rmse_curve(model, valid)
-        best, stop = stopping_point(vloss, patience)
-        if stop < len(vloss) or stop == best + 1 + patience or k >= max_rounds:
-            break
-        k = min(2 * k, max_rounds)
+    preset = replace(B.LEAFWISE, learning_rate=learning_rate, name="curve", rounds=max_rounds, patience=patience)
+    model, vloss = B.grow(preset, train, valid)
+    best, stop = stopping_point(vloss, patience)
     tloss = B.rmse_curve(model, train)
     kept = B.fit(preset.with_rounds(best + 1), train, "features", "label")
     kept.write().overwrite().save(f"{out}/model")
@@ -233,7 +214,7 @@ def generic_experiment_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled.withColumn("mean_fold_rmsle", F.lit(cv.mean))
 
 
-LOG_PRESET = B.BoosterPreset("log_target", 0.03, 100, max_depth=6)
+LOG_PRESET = B.BoosterPreset("log_target", 0.03, 3000, 50, max_depth=6)
 
 
 def _log_cv(spark: SparkSession, data_dir: str):
@@ -589,7 +570,7 @@ def country_model_forecast(spark: SparkSession, data_dir: str, out_dir: str | No
 # Panel models
 # ---------------------------------------------------------------------------
 
-PANEL_PRESET = B.BoosterPreset("panel", 0.05, 100, num_leaves=31, min_rows_per_leaf=20, subsample=0.8,
+PANEL_PRESET = B.BoosterPreset("panel", 0.05, 1000, 50, num_leaves=31, min_rows_per_leaf=20, subsample=0.8,
                                feature_fraction=0.8)
 
 
@@ -701,7 +682,7 @@ def group_kfold_cross_validation(spark: SparkSession, data_dir: str, group: str
 
     tr, _, feats = cost_frames(spark, data_dir)
     tr = group_kfold(tr.drop("fold"), group, N_FOLDS, SEED)
-    cv = cross_validate(tr, feats, COST_TARGET, COST_ID, B.LEAFWISE)
+    cv = cross_validate(tr, feats, COST_TARGET, COST_ID, B.LEAFWISE, together=group)
     groups = tr.groupBy("fold").agg(F.count_distinct(group).alias("n_groups"))
     stats = _fold_stats(cv.oof, "rmse").join(groups, "fold", "left")
     return stats.select(F.col("fold").cast("int"), F.col("n_valid").cast("long"),

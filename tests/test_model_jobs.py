@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from job_checks import data_root
 from tabforge.functions import metrics as M
 from tabforge.ml import boosting as B
+from tabforge.ml.cv import prepare
 from tabforge.plans import modeling
 from tabforge.session import work_dir
 
@@ -117,3 +118,21 @@ def test_fits_train_every_round_on_every_row(spark, tables_dir):
 def test_training_stops_at_the_first_gap():
     assert modeling.stopping_point([5, 4, 4, 4, 1], 2) == (1, 4)
     assert modeling.stopping_point([5, 4, 3], 2) == (2, 3)
+
+
+def test_data_decides_the_rounds_under_patience(spark):
+    x = F.col("id").cast("double")
+    rows = spark.range(400).select(F.col("id").alias("key"), F.lit(0).alias("fold"), x.alias("x"), (x % 100).alias("y"),
+                                   F.pmod(F.xxhash64("id"), F.lit(100)).cast("double").alias("noise"))
+    preset = B.BoosterPreset("short", 0.3, 24, 3, max_depth=2)
+    kept = {}
+    for label in ("y", "noise"):
+        data = prepare(rows, ["x"], label, "key", "fold")
+        kept[label] = B.rounds_used(B.fit(preset, data, label="_train_label"))
+    assert kept["noise"] < kept["y"] <= 24
+
+
+def test_jobs_without_a_set_length_stop_by_patience():
+    for preset in (*modeling.REGRESSOR_PRESETS, modeling.PANEL_PRESET):
+        assert (preset.rounds, preset.patience) == (1000, 50)
+    assert (modeling.LOG_PRESET.rounds, modeling.LOG_PRESET.patience) == (3000, 50)
