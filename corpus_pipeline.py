@@ -27,8 +27,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines repeated from earlier ones; those of repeated lines only go."""
-    found = drop_repeated_lines(docs)
+    """Documents without lines repeated from earlier ones; those of repeated lines only go.
+
+    The texts are stored before they are filtered: Spark would move the filter into the steps that
+    make them and compute those again for every line.
+    """
+    found = stored(drop_repeated_lines(docs), "deduplicated")
     left = found.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(*docs.columns)
 
