@@ -1,38 +1,27 @@
-"""Boosted-tree presets on MLlib's distributed gradient-boosted trees.
+"""Boosted-tree presets, and the fits that jobs ask for.
 
-A preset names the settings of one booster configuration (learning rate,
-round budget, tree size, sampling). ``to_estimator`` maps it onto
-``GBTRegressor``/``GBTClassifier``:
+A preset names the settings of one booster: learning rate, rounds, tree size, sampling, L2
+penalty on leaves, dropout boosting. Trees are those of ``tabforge.ml.trees``. Settings that it
+doesn't have (an L1 penalty, other kinds of boosting) are rejected with an error that names them.
 
-* ``num_leaves`` (leaf-wise growth) becomes depth ``ceil(log2(leaves))``;
-* ``min_rows_per_leaf`` becomes ``minInstancesPerNode``;
-* row and feature sampling map to ``subsamplingRate`` and ``featureSubsetStrategy``.
-
-Settings MLlib cannot honour (DART or GOSS boosting, L1/L2 leaf penalties)
-are rejected with an error that names them, never silently dropped.
-
-A preset without ``patience`` trains all of its ``rounds``. With it, ``rounds`` is a
-ceiling: a part of the rows is set aside, training stops after ``patience`` rounds without
-a new lowest loss on them, and the model is fitted again on all rows with the best count.
-MLlib's own early stopping isn't used: it ends at the first round that gains too little,
-which is often the second, because the first tree enters at full weight.
+A preset without ``patience`` trains all of its ``rounds``. With it, ``rounds`` is a ceiling: a
+part of the rows is set aside, training stops after ``patience`` rounds without a new lowest loss
+on them, and a model of the best number of rounds is fitted on all rows (or, without ``refit``,
+the one at hand is cut there).
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field, replace
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import nan_to_null, seed_hash
+from tabforge.ml.trees import TASK_ROWS, Binned, BoostedTrees, bin_rows, fit_models
 
-SUPPORTED_BOOSTING = ("gbdt",)
+SUPPORTED_BOOSTING = ("gbdt", "dart")
+NO_LIMIT = 1 << 30
 # Rows are dealt into this many parts by a hash of their own, apart from the folds'; one part is watched.
 PARTS = 10
 PART_SEED = 43
@@ -54,19 +43,27 @@ class BoosterPreset:
     subsample: float = 1.0
     feature_fraction: float = 1.0
     boosting: str = "gbdt"
+    drop_rate: float = 0.1  # the last three are for dropout boosting
+    skip_drop: float = 0.5
+    max_drop: int = 50
     l1: float = 0.0
     l2: float = 0.0
     categorical: bool = False
+    logistic: bool = False
+    refit: bool = True
     seed: int = 42
     extra: dict = field(default_factory=dict)
 
     @property
     def depth(self) -> int:
+        """Most levels below the root; a tree with a number of leaves may grow as deep as it gains."""
         if self.max_depth is not None:
             return int(self.max_depth)
-        if self.num_leaves is not None:
-            return max(1, math.ceil(math.log2(self.num_leaves)))
-        return 5
+        return NO_LIMIT if self.num_leaves is not None else 5
+
+    @property
+    def leaves(self) -> int:
+        return int(self.num_leaves) if self.num_leaves is not None else 1 << self.depth
 
     def unsupported(self) -> list[str]:
         bad = []
@@ -74,12 +71,10 @@ class BoosterPreset:
             bad.append(f"boosting={self.boosting!r}")
         if self.l1:
             bad.append(f"l1={self.l1}")
-        if self.l2:
-            bad.append(f"l2={self.l2}")
         for k, v in self.extra.items():
             bad.append(f"{k}={v!r}")
-        if self.depth > 30:
-            bad.append(f"depth={self.depth} (MLlib allows at most 30)")
+        if self.logistic and self.boosting == "dart":
+            bad.append("boosting='dart' for a classifier")
         return bad
 
     def check(self) -> "BoosterPreset":
@@ -96,15 +91,15 @@ class BoosterPreset:
         """The preset as a flat text map, for experiment records."""
         return {k: str(v) for k, v in {
             "name": self.name, "learning_rate": self.learning_rate, "rounds": self.rounds, "patience": self.patience,
-            "num_leaves": self.num_leaves, "max_depth": self.depth, "min_rows_per_leaf": self.min_rows_per_leaf,
-            "subsample": self.subsample, "feature_fraction": self.feature_fraction,
+            "num_leaves": self.leaves, "max_depth": self.max_depth, "min_rows_per_leaf": self.min_rows_per_leaf,
+            "subsample": self.subsample, "feature_fraction": self.feature_fraction, "boosting": self.boosting, "l2": self.l2,
         }.items()}
 
 
-# Regression presets of the three single-machine boosters, on MLlib trees.
+# Three kinds of trees: by number of leaves, by depth, and by depth with text columns as categories.
 LEAFWISE = BoosterPreset("leafwise", 0.05, 1000, 50, num_leaves=31, min_rows_per_leaf=20, subsample=0.8, feature_fraction=0.8)
 DEPTHWISE = BoosterPreset("depthwise", 0.05, 1000, 50, max_depth=6, min_rows_per_leaf=1, subsample=0.8, feature_fraction=0.8)
-CATEGORICAL = BoosterPreset("categorical", 0.05, 1000, 50, max_depth=6, categorical=True)
+CATEGORICAL = BoosterPreset("categorical", 0.05, 1000, 50, max_depth=6, l2=3.0, categorical=True)
 PRESETS = {p.name: p for p in (LEAFWISE, DEPTHWISE, CATEGORICAL)}
 
 
@@ -122,30 +117,9 @@ def get_preset(name: str) -> BoosterPreset:
         raise ValueError(f"unknown preset {name!r}; choose from {sorted(PRESETS)}") from None
 
 
-def to_estimator(preset: BoosterPreset, features: str = "features", label: str = "label",
-                 classifier: bool = False):
-    """An MLlib GBT estimator for the preset (after checking that every setting is supported)."""
-    preset.check()
-    cls = GBTClassifier if classifier else GBTRegressor
-    kw = dict(
-        featuresCol=features, labelCol=label, maxIter=int(preset.rounds), stepSize=float(preset.learning_rate),
-        maxDepth=preset.depth, minInstancesPerNode=int(preset.min_rows_per_leaf),
-        subsamplingRate=float(preset.subsample), seed=int(preset.seed),
-    )
-    if preset.feature_fraction < 1.0:
-        kw["featureSubsetStrategy"] = str(preset.feature_fraction)
-    if not classifier:
-        kw["lossType"] = "squared"
-    return cls(**kw)
-
-
 def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
-    """Numeric feature columns (NULL and NaN as 0) as one vector column."""
-    filled = df.withColumns({
-        f"_f_{i}": F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(0.0)) for i, c in enumerate(features)
-    })
-    va = VectorAssembler(inputCols=[f"_f_{i}" for i in range(len(features))], outputCol=out)
-    return va.transform(filled).drop(*[f"_f_{i}" for i in range(len(features))])
+    """Numeric feature columns (NULL and NaN as 0) as one array column."""
+    return df.withColumn(out, F.array(*[F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(0.0)) for c in features]))
 
 
 class EmptyTrainingSet(ValueError):
@@ -157,67 +131,42 @@ def part(key: str) -> Column:
     return F.coalesce(F.pmod(seed_hash(key, PART_SEED), F.lit(PARTS)), F.lit(0)).cast("int")
 
 
-def stopping_point(losses: list[float], patience: int) -> tuple[int, int]:
-    """Index of the best round when training stops, and how many rounds were trained by then."""
-    best = 0
-    for i, loss in enumerate(losses):
-        if loss < losses[best]:
-            best = i
-        elif i - best >= patience:
-            return best, i + 1
-    return best, len(losses)
-
-
-def grow(preset: BoosterPreset, train: DataFrame, watched: DataFrame, features: str = "features", label: str = "label"):
-    """Train until ``patience`` rounds bring no new lowest RMSE on ``watched``, or to the preset's ceiling.
-
-    Returns the model and its watched loss by round; it may hold some rounds past the stopping point.
-    Trees of a longer fit extend those of a shorter one (each round's tree depends only on
-    earlier rounds and a per-round seed), so the fit is grown in doubling chunks.
-    """
-    k = min(2 * preset.patience, preset.rounds)
-    while True:
-        model = fit(preset.with_rounds(k), train, features, label)
-        losses = rmse_curve(model, watched)
-        best, stop = stopping_point(losses, preset.patience)
-        if stop == best + 1 + preset.patience or k >= preset.rounds:
-            return model, losses
-        k = min(2 * k, preset.rounds)
-
-
-def fit(preset: BoosterPreset, train: DataFrame, features: str = "features", label: str = "label",
-        classifier: bool = False):
-    """Fit one booster on all rows of ``train``; ``EmptyTrainingSet`` is raised when there are none.
+@dataclass(frozen=True)
+class Fit:
+    """One model to train: its settings and the rows that it learns from (all by default)."""
 
-    A preset with ``patience`` needs the column ``_part`` (see ``part``): the lowest part present
-    is watched while the others train, to find the number of rounds.
-    """
-    if train.isEmpty():
-        raise EmptyTrainingSet(f"preset {preset.name!r}: no training rows")
-    if preset.patience is not None:
-        if classifier:
-            raise UnsupportedSetting(f"preset {preset.name!r}: patience={preset.patience} for a classifier")
-        lowest = train.agg(F.min("_part")).first()[0]
-        _, losses = grow(preset, train.where(F.col("_part") != lowest), train.where(F.col("_part") == lowest), features, label)
-        preset = preset.with_rounds(stopping_point(losses, preset.patience)[0] + 1)
-    return to_estimator(preset, features, label, classifier).fit(train)
+    preset: BoosterPreset
+    rows: Column | None = None
 
 
-def rounds_used(model) -> int:
-    return int(model.getNumTrees)
+def binned(data: DataFrame, keep: list[str], label: str = "_train_label") -> Binned:
+    """A prepared frame with its features in bins, to fit on several times; ``keep`` are columns that choose rows."""
+    return bin_rows(data.withColumns({"label": F.col(label), "part": F.col("_part")}), ["label", "part", *keep])
 
 
-def positive_probability(df: DataFrame, prob_col: str = "probability", out: str = "score") -> DataFrame:
-    return df.withColumn(out, vector_to_array(F.col(prob_col))[1])
+def fit_all(data: DataFrame | Binned, fits: list[Fit], label: str = "_train_label", task_rows: int = TASK_ROWS) -> list[BoostedTrees]:
+    """Train all models in one go on a prepared frame; ``EmptyTrainingSet`` is raised if one has no rows."""
+    presets = [f.preset.check() for f in fits]
+    teaches = F.filter(F.array(*[F.when(F.lit(True) if f.rows is None else f.rows, F.struct(F.lit(str(i)).alias("model"), F.lit(i).alias("preset"))) for i, f in enumerate(fits)]), lambda x: x.isNotNull())
+    if isinstance(data, DataFrame):
+        data, teaches = binned(data.withColumn("_models", teaches), ["_models"], label), F.col("_models")
+    found = {r["model"]: BoostedTrees(r) for r in fit_models(data, presets, teaches, task_rows).collect()}
+    for i, f in enumerate(fits):
+        if str(i) not in found:
+            raise EmptyTrainingSet(f"preset {f.preset.name!r}: no training rows")
+    return [found[str(i)] for i in range(len(fits))]
 
 
-def importances(model, names: list[str]) -> dict[str, float]:
-    """Feature importances normalised to sum to 1 (all zeros when the model has no splits)."""
-    vals = model.featureImportances.toArray().tolist()
-    total = sum(vals)
-    return {n: (v / total if total > 0 else 0.0) for n, v in zip(names, vals)}
+def fit(preset: BoosterPreset, train: DataFrame, label: str = "_train_label") -> BoostedTrees:
+    """Fit one booster on all rows of a prepared frame."""
+    return fit_all(train, [Fit(preset)], label)[0]
 
 
-def rmse_curve(model, df: DataFrame) -> list[float]:
-    """Root mean squared error after each round (``evaluateEachIteration`` reports mean loss)."""
-    return [math.sqrt(max(v, 0.0)) for v in model.evaluateEachIteration(df, "squared")]
+def importances(model: BoostedTrees, names: list[str]) -> dict[str, float]:
+    """Each feature's share of what all splits gained (all zeros when the model has no splits)."""
+    vals = {n: 0.0 for n in names}
+    for f, gain in zip(model.feature, model.gain):
+        if f >= 0:
+            vals[names[f]] += float(gain)
+    total = sum(vals.values())
+    return {n: (v / total if total > 0 else 0.0) for n, v in vals.items()}

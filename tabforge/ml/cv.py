@@ -1,15 +1,12 @@
-"""Out-of-fold cross-validation, fold ensembles and per-group ensembles.
+"""Out-of-fold cross-validation and fold ensembles.
 
-The assembled training frame is cached once; every fold fits on the frame
-filtered to the other folds, and folds are fitted concurrently from a small
-thread pool (each MLlib fit is itself a sequence of distributed jobs).
-Predictions carry the row key, so out-of-fold rows, fold scores and test
-predictions are joined by key, never by position.
+The assembled training frame is cached once and all fold models are trained in one Spark job.
+Predictions carry the row key, so out-of-fold rows, fold scores and test predictions are
+joined by key, never by position.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -19,11 +16,7 @@ from pyspark.sql import functions as F
 from tabforge.functions import metrics as M
 from tabforge.functions.columns import expm1_clipped, floor_at, log1p_safe, nan_to_null
 from tabforge.ml import boosting as B
-
-MAX_PARALLEL_FITS = 16
-# Rows per partition of a cached training frame. MLlib runs one job per tree level per round,
-# and every job pays for one task per partition, so small frames train from few partitions.
-ROWS_PER_PARTITION = 1_000_000
+from tabforge.ml.trees import BoostedTrees, chosen_predictor, predictor
 
 
 @dataclass
@@ -51,36 +44,21 @@ class CVResult:
         return ensemble_predict(self.models, df, self.features, key, out, self.log_target)
 
 
-def parallel_map(fn, items, workers: int | None = None):
-    items = list(items)
-    if not items:
-        return []
-    with ThreadPoolExecutor(max_workers=min(workers or MAX_PARALLEL_FITS, len(items))) as ex:
-        return list(ex.map(fn, items))
-
-
 def prepare(df: DataFrame, features: list[str], label: str, key: str, fold_col: str,
             log_target: bool = False, carry: tuple[str, ...] = (), together: str | None = None) -> DataFrame:
-    """Key, fold, label, training label (log1p when asked), feature vector and part, cached.
+    """Key, fold, label, training label (log1p when asked), features, part and key hash, cached.
 
     Rows alike in ``together`` (the key when not given) are in the same part.
     """
     y = nan_to_null(F.col(label).cast("double"))
-    base = df.withColumn("_label", y).withColumn("_train_label", log1p_safe(y) if log_target else y)
-    base = base.withColumn("_part", B.part(together or key))
-    vec = B.assemble(base, features, "features").select(key, fold_col, *carry, "_label", "_train_label", "_part", "features")
-    return sized(vec.persist(StorageLevel.MEMORY_AND_DISK))
+    base = df.withColumns({"_label": y, "_train_label": log1p_safe(y) if log_target else y, "_part": B.part(together or key), "_h": F.xxhash64(key)})
+    columns = [key, fold_col, *carry, "_label", "_train_label", "_part", "_h", "features"]
+    return B.assemble(base, features).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def sized(cached: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """A cached frame read back with about ``rows_per_partition`` rows per partition.
-
-    The cache is filled at full parallelism first; only reads of it are
-    coalesced, so upstream stages keep their tasks.
-    """
-    n = cached.count()
-    target = max(1, -(-n // rows_per_partition))
-    return cached.coalesce(target) if target < cached.rdd.getNumPartitions() else cached
+def fold_fits(preset: B.BoosterPreset, fold_col: str = "fold", n_folds: int = 5) -> list[B.Fit]:
+    """One fit for each fold, on the rows of the others."""
+    return [B.Fit(preset, F.col(fold_col) != f) for f in range(n_folds)]
 
 
 def cross_validate(
@@ -108,24 +86,13 @@ def cross_validate(
     preset.check()
     data = prepare(df, features, label, key, fold_col, log_target, carry=carry, together=together)
 
-    def fit_fold(f: int):
-        train = data.where(F.col(fold_col) != f)
-        return B.fit(preset, train, "features", "_train_label")
-
-    models = parallel_map(fit_fold, range(n_folds))
-    parts = []
-    for f, m in enumerate(models):
-        pred = m.transform(data.where(F.col(fold_col) == f))
-        p = F.col("prediction")
-        if log_target:
-            p = expm1_clipped(p)
-        if floor_predictions:
-            p = floor_at(p)
-        parts.append(pred.select(key, *carry, F.col(fold_col).cast("int").alias("fold"), F.col("_label").alias("label"),
-                                 p.alias("prediction")))
-    oof = parts[0]
-    for p in parts[1:]:
-        oof = oof.unionByName(p)
+    models = B.fit_all(data, fold_fits(preset, fold_col, n_folds))
+    p = chosen_predictor(models)("features", fold_col)
+    if log_target:
+        p = expm1_clipped(p)
+    if floor_predictions:
+        p = floor_at(p)
+    oof = data.select(key, *carry, F.col(fold_col).cast("int").alias("fold"), F.col("_label").alias("label"), p.alias("prediction"))
     oof = oof.persist(StorageLevel.MEMORY_AND_DISK)
     fn = M.get_metric(metric)
     rows = oof.groupBy("fold").agg(fn("label", "prediction").alias("s")).collect()
@@ -134,18 +101,13 @@ def cross_validate(
     return CVResult(oof, scores, models, list(features), preset, log_target, metric)
 
 
-def ensemble_predict(models: list, df: DataFrame, features: list[str], key: str, out: str = "prediction",
+def ensemble_predict(models: list[BoostedTrees], df: DataFrame, features: list[str], key: str, out: str = "prediction",
                      log_target: bool = False) -> DataFrame:
-    """Row-wise mean of several models' predictions; no shuffle (models are applied in turn)."""
-    vec = B.assemble(df.select(key, *features), features, "features").select(key, "features")
-    cur = vec
-    names = []
-    for i, m in enumerate(models):
-        cur = m.transform(cur).withColumnRenamed("prediction", f"_p{i}")
-        names.append(f"_p{i}")
-    mean = sum((F.col(n) for n in names), F.lit(0.0)) / len(names)
-    res = cur.withColumn(out, expm1_clipped(mean) if log_target else mean)
-    return res.select(key, out, *names)
+    """Row-wise mean of several models' predictions, and each of them; one pass without a shuffle."""
+    names = [f"_p{i}" for i in range(len(models))]
+    scored = B.assemble(df.select(key, *features), features).select(key, predictor(models)("features").alias("_all"))
+    mean = F.aggregate("_all", F.lit(0.0), lambda a, x: a + x) / len(models)
+    return scored.select(key, (expm1_clipped(mean) if log_target else mean).alias(out), *[F.col("_all")[i].alias(n) for i, n in enumerate(names)])
 
 
 def mean_importance(models: list, features: list[str]) -> dict[str, float]:

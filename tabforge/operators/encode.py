@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import col, nan_to_null
@@ -79,6 +79,33 @@ def target_encode_apply(df: DataFrame, column: str, table: DataFrame, g: float,
     return j.withColumn(out, F.when(F.col("_tn") > 0, F.col("_enc")).otherwise(F.lit(g))).drop("_cat", "_enc", "_tn")
 
 
+def target_encode_ordered(train: DataFrame, others: list[DataFrame], columns: list[str], target: str, key: str,
+                          smoothing: float = 1.0, steps: int = 64, suffix: str = "_target_enc") -> tuple[DataFrame, list[DataFrame]]:
+    """Target means of categories that a training row learns only from rows before it.
+
+    A hash of ``key`` deals the rows to ``steps`` steps; a row sees those of earlier steps. With
+    ``n`` of them in its category that sum to ``t``, and the mean ``g`` of all targets, the
+    encoding is ``(t + s*g) / (n + s)``. Rows of ``others`` see all training rows. NULL is a
+    category of its own; unseen ones get ``g``. No rows are sorted: only the sums by category and
+    step are, so a category may hold any share of the rows.
+    """
+    y, step = nan_to_null(F.col(target).cast("double")), F.pmod(F.xxhash64(F.lit("order"), key), F.lit(steps))
+    g = train.agg(F.avg(y)).first()[0] or 0.0
+    encoded, results = train, list(others)
+    for c in columns:
+        sums = train.groupBy(F.col(c).alias("_cat"), step.alias("_step")).agg(F.coalesce(F.sum(y), F.lit(0.0)).alias("_t"), F.count(y).alias("_tn"))
+        earlier = Window.partitionBy("_cat").orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+
+        def mean(total: Column, n: Column) -> Column:
+            return (F.coalesce(total, F.lit(0.0)) + smoothing * g) / (F.coalesce(n, F.lit(0)) + smoothing)
+
+        before = maybe_broadcast(sums.select("_cat", "_step", mean(F.sum("_t").over(earlier), F.sum("_tn").over(earlier)).alias(c + suffix)))
+        encoded = encoded.join(before, F.col(c).eqNullSafe(F.col("_cat")) & (step == F.col("_step")), "left").drop("_cat", "_step")
+        whole = sums.groupBy("_cat").agg(mean(F.sum("_t"), F.sum("_tn")).alias("_enc"), F.sum("_tn").alias("_tn"))
+        results = [target_encode_apply(df, c, whole, g, c + suffix) for df in results]
+    return encoded, results
+
+
 # ----------------------------------------------------------------------------
 # Frequency encoding
 # ----------------------------------------------------------------------------

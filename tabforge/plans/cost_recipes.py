@@ -144,26 +144,16 @@ def _gdp_billions(df):
     return df.withColumn("gdp_billions", nan_to_null(F.col("deflated_gdp_usd")) / 1e9)
 
 
-def _v3_extras(df):
-    return df.withColumns({
-        "gdp_cpi_ratio": F.try_divide(nan_to_null(F.col("deflated_gdp_usd")), nan_to_null(F.col("us_cpi"))),
-        "seismic_hazard_zone_numeric": ordinal("seismic_hazard_zone", RISK_SCORE, 3),
-        "flood_risk_class_numeric": ordinal("flood_risk_class", RISK_SCORE, 3),
-        "tropical_cyclone_wind_risk_numeric": ordinal("tropical_cyclone_wind_risk", RISK_SCORE, 3),
-        "log_distance": log1p_safe(nan_to_null(F.col("straight_distance_to_capital_km"))),
-    })
-
-
 # The cost models' base features: numeric columns, indicators and ordinal scales.
 ENCODED = Recipe("encoded", steps=[base_encoded])
 # The stacked forecast's features: ENCODED plus logs, year offset, quarter digit and place code.
 STACKED = Recipe("stacked", steps=[base_encoded, economic_columns, place_columns,
                                     lambda d: d.drop("year_scaled", "year_sq", "gdp_billions", "gdp_per_cpi",
                                                      "near_capital", "very_near_capital", "far_from_capital")])
-# Sweep recipes: v1 basic, v2 adds per-country target statistics, v3 adds economic and risk extras.
+# Sweep recipes: v1 basic, v2 adds per-country target statistics, v3 adds economic features and total scores.
 V1 = Recipe("v1", steps=[base_encoded, _gdp_billions], label_codes=True)
 V2 = Recipe("v2", steps=[base_encoded, _gdp_billions], group_stats=True, label_codes=True)
-V3 = Recipe("v3", steps=[base_encoded, _gdp_billions, _v3_extras], group_stats=True, label_codes=True)
+V3 = Recipe("v3", steps=[base_encoded, economic_columns, score_columns], group_stats=True, label_codes=True)
 RECIPES = {r.name: r for r in (ENCODED, STACKED, V1, V2, V3)}
 
 

@@ -1,7 +1,8 @@
 """Model jobs: boosted-tree fits and cross-validation on the cost and panel tables,
 fold and per-group ensembles, the ridge stacker, strategy runs and sweeps.
 
-Every model is an MLlib boosted-tree ensemble (see ``tabforge.ml.boosting``).
+Every model is a boosted-tree ensemble (see ``tabforge.ml.boosting``); a job trains all its
+folds and presets together.
 Folds come from the seeded key hash, so they never depend on row order.
 Side outputs (submissions, saved models, reports, run records) go to a fresh
 folder under the session's shared checkpoint folder unless ``out_dir`` is given.
@@ -13,20 +14,20 @@ import json
 import uuid
 from dataclasses import replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions import metrics as M
 from tabforge.functions.columns import floor_at, nan_to_null, seed_hash
 from tabforge.ml import boosting as B
-from tabforge.ml.boosting import stopping_point
-from tabforge.ml.cv import CVResult, cross_validate, ensemble_predict, mean_importance, parallel_map, prepare
+from tabforge.ml.cv import CVResult, cross_validate, ensemble_predict, fold_fits, mean_importance, prepare
 from tabforge.ml.evaluate import auc as exact_auc
 from tabforge.ml.stacking import fit_ridge
-from tabforge.operators import profile
+from tabforge.ml.trees import Binned, BoostedTrees, chosen_predictor, predictor
+from tabforge.operators import encode, profile
 from tabforge.operators.folds import kfold
 from tabforge.plans import cost_recipes as R
 from tabforge.plans import panel as P
@@ -101,46 +102,39 @@ def _fold_stats(oof: DataFrame, metric: str = "rmse") -> DataFrame:
 # Single fits and curves
 # ---------------------------------------------------------------------------
 
-# The three booster presets on the cost table; the categorical preset cannot take a leaf
-# L2 penalty on MLlib trees (it would be rejected), so it runs with text columns as categories.
 REGRESSOR_PRESETS = [B.LEAFWISE, B.DEPTHWISE, B.CATEGORICAL]
+TEXT_COLUMNS = ["country", "geolocation_name", "seismic_hazard_zone", "region_economic_classification",
+                "tropical_cyclone_wind_risk", "tornadoes_wind_risk", "koppen_climate_zone"]
 
 
-def _categorical_frames(tr: DataFrame, te: DataFrame):
-    """Integer codes of the cost table's text columns, fitted on train."""
-    from tabforge.operators.encode import label_encode
-
-    text = ["country", "geolocation_name", "seismic_hazard_zone", "region_economic_classification",
-            "tropical_cyclone_wind_risk", "tornadoes_wind_risk", "koppen_climate_zone"]
-    text = [c for c in text if c in tr.columns]
-    a, b = label_encode(tr, [tr, te], text, suffix="_cat")
-    return a, b, [c + "_cat" for c in text]
+def _with_categories(frame: DataFrame, columns: list[str]) -> tuple[DataFrame, list[str]]:
+    """The cost table's text columns as target statistics: for the training folds from earlier rows
+    only, for fold 0 from all training rows. The spelling or numbering of a category plays no part."""
+    train, held = frame.where("fold <> 0"), frame.where("fold = 0")
+    train, (held,) = encode.target_encode_ordered(train, [held], columns, COST_TARGET, COST_ID, suffix="_category")
+    return train.unionByName(held), [f"{c}_category" for c in columns]
 
 
 def boosted_regressor_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           presets: list[B.BoosterPreset] | None = None) -> DataFrame:
-    """Fit each preset on folds 1-4 score fold 0, save the model."""
+    """Fit each preset on folds 1-4, score fold 0, save the model."""
     out = _out(spark, "boosted_regressor_fit", out_dir)
-    presets = presets or REGRESSOR_PRESETS
-    for p in presets:
-        p.check()
-    tr, te, feats = cost_frames(spark, data_dir)
-    cat_tr, _, cat_feats = _categorical_frames(tr, te)
-
-    def run(p: B.BoosterPreset):
-        frame, names = (cat_tr, feats + cat_feats) if p.categorical else (tr, feats)
-        data = prepare(frame, names, COST_TARGET, COST_ID, "fold")
-        train = data.where(F.col("fold") != 0)
-        model = B.fit(p, train, "features", "_train_label")
-        model.write().overwrite().save(f"{out}/models/{p.name}")
-        scored = model.transform(data)
-        row = scored.agg(
-            M.rmse(F.when(F.col("fold") != 0, F.col("_label")), "prediction").alias("train_rmse"),
-            M.rmse(F.when(F.col("fold") == 0, F.col("_label")), "prediction").alias("valid_rmse"),
-        ).first()
-        return (p.name, B.rounds_used(model), float(row["train_rmse"]), float(row["valid_rmse"]))
-
-    rows = parallel_map(run, presets)
+    presets = [p.check() for p in presets or REGRESSOR_PRESETS]
+    tr, _, feats = cost_frames(spark, data_dir)
+    rows = []
+    for kind in (False, True):
+        chosen = [p for p in presets if p.categorical == kind]
+        if not chosen:
+            continue
+        frame, extra = _with_categories(tr, TEXT_COLUMNS) if kind else (tr, [])
+        data = prepare(frame, feats + extra, COST_TARGET, COST_ID, "fold")
+        models = B.fit_all(data, [B.Fit(p, F.col("fold") != 0) for p in chosen])
+        scored = data.withColumn("_all", predictor(models)("features"))
+        errors = scored.agg(*[M.rmse(F.when((F.col("fold") == 0) == held, F.col("_label")), F.col("_all")[i]).alias(f"e{i}_{held}")
+                              for i in range(len(chosen)) for held in (False, True)]).first()
+        for i, (p, model) in enumerate(zip(chosen, models)):
+            model.save(spark, f"{out}/models/{p.name}")
+            rows.append((p.name, model.rounds, float(errors[f"e{i}_False"]), float(errors[f"e{i}_True"])))
     return spark.createDataFrame(rows, "preset string, rounds int, train_rmse double, valid_rmse double")
 
 
@@ -148,26 +142,18 @@ def early_stopping_curve(spark: SparkSession, data_dir: str, out_dir: str | None
                          patience: int = 50, max_rounds: int = 1000, learning_rate: float = 0.05) -> DataFrame:
     """Train and validation RMSE per round, stopping ``patience`` rounds after the best.
 
-    The kept model is refitted at exactly the best round.
+    The model kept is the one at the best round; it scores the held-out fold.
     """
     out = _out(spark, "early_stopping_curve", out_dir)
     tr, _, feats = cost_frames(spark, data_dir)
-    h = seed_hash(COST_ID, SEED)
-    frame = tr.withColumn("_inner", F.pmod(h, F.lit(10)) == 1)
-    data = B.assemble(frame, feats).select(COST_ID, "fold", "_inner", F.col(COST_TARGET).alias("label"), "features")
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    train = data.where((F.col("fold") != 0) & ~F.col("_inner"))
-    valid = data.where((F.col("fold") != 0) & F.col("_inner"))
-    held = data.where(F.col("fold") == 0)
-    preset = replace(B.LEAFWISE, learning_rate=learning_rate, name="curve", rounds=max_rounds, patience=patience)
-    model, vloss = B.grow(preset, train, valid)
-    best, stop = stopping_point(vloss, patience)
-    tloss = B.rmse_curve(model, train)
-    kept = B.fit(preset.with_rounds(best + 1), train, "features", "label")
-    kept.write().overwrite().save(f"{out}/model")
-    held_rmse = kept.transform(held).agg(M.rmse("label", "prediction").alias("r")).first()["r"]
-    _write_report(spark, f"{out}/report", {"best_round": best + 1, "rounds_trained": stop, "heldout_rmse": held_rmse})
-    rows = [(i + 1, float(tloss[i]), float(vloss[i]), best + 1) for i in range(stop)]
+    inner = F.pmod(seed_hash(COST_ID, SEED), F.lit(10)) == 1
+    data = prepare(tr, feats, COST_TARGET, COST_ID, "fold").withColumn("_part", F.when(inner, 0).otherwise(1))
+    preset = replace(B.LEAFWISE, learning_rate=learning_rate, name="curve", rounds=max_rounds, patience=patience, refit=False)
+    model = B.fit_all(data, [B.Fit(preset, F.col("fold") != 0)])[0]
+    model.save(spark, f"{out}/model")
+    held = model.transform(data.where("fold = 0")).agg(M.rmse("_label", "prediction").alias("r")).first()["r"]
+    _write_report(spark, f"{out}/report", {"best_round": model.rounds, "rounds_trained": len(model.train_loss), "heldout_rmse": held})
+    rows = [(i + 1, float(t), float(v), model.rounds) for i, (t, v) in enumerate(zip(model.train_loss, model.watched_loss))]
     return spark.createDataFrame(rows, "round int, train_loss double, valid_loss double, best_round int")
 
 
@@ -185,7 +171,7 @@ def oof_cross_validation(spark: SparkSession, data_dir: str, out_dir: str | None
     tr, _, feats = cost_frames(spark, data_dir)
     cv = cross_validate(tr, feats, COST_TARGET, COST_ID, preset)
     for i, m in enumerate(cv.models):
-        m.write().overwrite().save(f"{out}/models/fold_{i}")
+        m.save(spark, f"{out}/models/fold_{i}")
     _write_report(spark, f"{out}/report", {"fold_rmse": cv.fold_scores, "mean": cv.mean, "std": cv.std})
     return cv.oof.select(COST_ID, "fold", "label", "prediction")
 
@@ -201,6 +187,23 @@ def feature_importance_ranking(spark: SparkSession, data_dir: str, top_n: int =
                                  "feature string, importance double, rank int")
 
 
+def early_stopped_cross_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                   preset: B.BoosterPreset = B.LEAFWISE) -> DataFrame:
+    """Per fold: how many rounds the data asked for, how many were trained to find out, and the fold's RMSE.
+
+    A tenth of the other folds' rows is watched, never the fold itself. Writes the losses of
+    every round, and the mean and population standard deviation of the fold errors.
+    """
+    out = _out(spark, "early_stopped_cross_validation", out_dir)
+    tr, _, feats = cost_frames(spark, data_dir)
+    cv = cross_validate(tr, feats, COST_TARGET, COST_ID, preset)
+    losses = [(f, i + 1, float(t), float(w)) for f, m in enumerate(cv.models) for i, (t, w) in enumerate(zip(m.train_loss, m.watched_loss))]
+    spark.createDataFrame(losses, "fold int, round int, train_loss double, watched_loss double").write.parquet(f"{out}/losses")
+    _write_report(spark, f"{out}/report", {"fold_rmse": cv.fold_scores, "mean": cv.mean, "std": cv.std})
+    found = spark.createDataFrame([(f, m.rounds, len(m.train_loss)) for f, m in enumerate(cv.models)], "fold int, best_round int, rounds_run int")
+    return _fold_stats(cv.oof).join(F.broadcast(found), "fold").select("fold", F.col("n_valid").cast("long"), "best_round", "rounds_run", "rmse")
+
+
 GENERIC_PRESET = B.BoosterPreset("generic", 0.05, 100, max_depth=6)
 
 
@@ -265,10 +268,9 @@ def refit_and_predict(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = _out(spark, "refit_and_predict", out_dir)
     tr, te, feats = cost_frames(spark, data_dir, recipe, non_negative=log_target)
     data = prepare(tr, feats, COST_TARGET, COST_ID, "fold", log_target)
-    model = B.fit(preset, data, "features", "_train_label")
     path = f"{out}/model"
-    model.write().overwrite().save(path)
-    loaded = GBTRegressionModel.load(path)
+    B.fit(preset, data).save(spark, path)
+    loaded = BoostedTrees.load(spark, path)
     pred = ensemble_predict([loaded], te, feats, COST_ID, "_p", log_target=log_target)
     result = pred.select(COST_ID, floor_at("_p").alias(COST_TARGET))
     write_predictions(result, COST_ID, COST_TARGET, f"{out}/submission")
@@ -283,16 +285,8 @@ def adversarial_validation(spark: SparkSession, data_dir: str, threshold: float
     both = R.base_encoded(both)
     feats = [c for c in R.numeric_feature_names(both) if c != "is_test"]
     data = prepare(both, feats, "is_test", COST_ID, "fold")
-    preset = B.BoosterPreset("adversarial", 0.1, 100, max_depth=4)
-
-    def fit_fold(f: int):
-        return B.fit(preset, data.where(F.col("fold") != f), "features", "_train_label", classifier=True)
-
-    models = parallel_map(fit_fold, range(N_FOLDS))
-    parts = [B.positive_probability(m.transform(data.where(F.col("fold") == f))) for f, m in enumerate(models)]
-    oof = parts[0]
-    for p in parts[1:]:
-        oof = oof.unionByName(p)
+    models = B.fit_all(data, fold_fits(B.BoosterPreset("adversarial", 0.1, 100, max_depth=4, logistic=True)))
+    oof = data.withColumn("score", 1 / (1 + F.exp(-chosen_predictor(models)("features", "fold")))).persist(StorageLevel.MEMORY_AND_DISK)
     a = exact_auc(oof.select(F.col("_label").alias("y"), "score"), "y", "score")
     status = "ok" if a is not None and a <= threshold else "shift"
     msg = f"adversarial AUC {a:.4f}: " + ("train and test look alike" if status == "ok" else
@@ -318,20 +312,6 @@ STACK_PRESETS = [
 ]
 
 
-def _chained_oof(data: DataFrame, fold_models: list[list], key: str, n_folds: int) -> DataFrame:
-    """Out-of-fold predictions of several model families as columns ``p0..pk``, one row per input row."""
-    parts = []
-    for f in range(n_folds):
-        cur = data.where(F.col("fold") == f)
-        for i, models in enumerate(fold_models):
-            cur = models[f].transform(cur).withColumnRenamed("prediction", f"p{i}")
-        parts.append(cur.drop("features"))
-    oof = parts[0]
-    for p in parts[1:]:
-        oof = oof.unionByName(p)
-    return oof
-
-
 def stacked_cost_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           presets: list[B.BoosterPreset] = STACK_PRESETS) -> DataFrame:
     """Three boosted-tree presets' OOF predictions stacked by a log-scale ridge; test predictions."""
@@ -339,16 +319,11 @@ def stacked_cost_forecast(spark: SparkSession, data_dir: str, out_dir: str | Non
     tr, te, feats = cost_frames(spark, data_dir, R.STACKED, non_negative=True)
     data = prepare(tr, feats, COST_TARGET, COST_ID, "fold")
 
-    def fit_one(args):
-        p, f = args
-        return B.fit(p, data.where(F.col("fold") != f), "features", "_train_label")
-
-    jobs = [(p, f) for p in presets for f in range(N_FOLDS)]
-    fitted = parallel_map(fit_one, jobs)
-    fold_models = [fitted[i * N_FOLDS:(i + 1) * N_FOLDS] for i in range(len(presets))]
-    k = len(presets)
+    models = B.fit_all(data, [fit for p in presets for fit in fold_fits(p)])
+    k, one = len(presets), chosen_predictor(models)
     z = {f"z{i}": F.log1p(F.greatest(F.col(f"p{i}"), F.lit(0.0))) for i in range(k)}
-    oof = _chained_oof(data, fold_models, COST_ID, N_FOLDS).withColumns(z).withColumn("y", F.log1p("_label"))
+    oof = data.select("fold", "_label", *[one("features", F.col("fold") + i * N_FOLDS).alias(f"p{i}") for i in range(k)])
+    oof = oof.withColumns(z).withColumn("y", F.log1p("_label"))
     oof = oof.persist(StorageLevel.MEMORY_AND_DISK)
     zs = list(z)
     ridge = fit_ridge(oof, zs, "y", 1.0)
@@ -362,13 +337,8 @@ def stacked_cost_forecast(spark: SparkSession, data_dir: str, out_dir: str | Non
     for p in cv_parts[1:]:
         cv_all = cv_all.unionByName(p)
     cv_rmsle = cv_all.agg(M.rmsle("_label", "s").alias("r")).first()["r"]
-    test_vec = B.assemble(te, feats).select(COST_ID, "features")
-    cur = test_vec
-    for i, models in enumerate(fold_models):
-        for j, m in enumerate(models):
-            cur = m.transform(cur).withColumnRenamed("prediction", f"_m{i}_{j}")
-    for i in range(k):
-        cur = cur.withColumn(f"p{i}", sum((F.col(f"_m{i}_{j}") for j in range(N_FOLDS)), F.lit(0.0)) / N_FOLDS)
+    scored = B.assemble(te, feats).select(COST_ID, predictor(models)("features").alias("_all"))
+    cur = scored.select(COST_ID, *[(sum(F.col("_all")[i * N_FOLDS + j] for j in range(N_FOLDS)) / N_FOLDS).alias(f"p{i}") for i in range(k)])
     cur = cur.withColumns(z)
     result = cur.select(COST_ID, floor_at(F.expm1(ridge.predict())).alias(COST_TARGET))
     write_predictions(result, COST_ID, COST_TARGET, f"{out}/submission")
@@ -380,7 +350,7 @@ def stacked_cost_forecast(spark: SparkSession, data_dir: str, out_dir: str | Non
     return result
 
 
-# Named training strategies: leaves / learning rate / rounds (DART is not available on MLlib trees).
+# Named training strategies: leaves / learning rate / rounds.
 STRATEGIES = {
     "default": B.leaves_preset("default", 50, 0.01, 2000),
     "deeper": B.leaves_preset("deeper", 63, 0.02, 2000),
@@ -406,16 +376,8 @@ def feedback_strategy_run(spark: SparkSession, data_dir: str, strategy: str = "d
     tr, te, feats = cost_frames(spark, data_dir, R.STACKED)
     data = prepare(tr, feats, COST_TARGET, COST_ID, "fold")
 
-    def fit_one(f):
-        rows = data if f is None else data.where(F.col("fold") != f)
-        return B.fit(preset, rows, "features", "_train_label")
-
-    models = parallel_map(fit_one, [*range(N_FOLDS), None])
-    parts = [models[f].transform(data.where(F.col("fold") == f)).select("fold", "_label", floor_at("prediction").alias("p"))
-             for f in range(N_FOLDS)]
-    oof = parts[0]
-    for p in parts[1:]:
-        oof = oof.unionByName(p)
+    models = B.fit_all(data, [*fold_fits(preset), B.Fit(preset)])
+    oof = data.select("fold", "_label", floor_at(chosen_predictor(models)("features", "fold")).alias("p"))
     per_fold = {r["fold"]: r["s"] for r in oof.groupBy("fold").agg(M.rmsle("_label", "p").alias("s")).collect()}
     scores = [float(per_fold.get(f, 0.0)) for f in range(N_FOLDS)]
     mean = sum(scores) / len(scores)
@@ -438,32 +400,28 @@ SWEEP = [
 ]
 
 
-def recipe_folds(train: DataFrame, recipe: R.Recipe) -> list[tuple[DataFrame, DataFrame]]:
-    """Per fold: (training frame, held-out frame), assembled and cached. Steps that use the target
-    are fitted on that fold's training rows only; target-free steps once on all rows."""
+def recipe_folds(train: DataFrame, recipe: R.Recipe) -> Binned:
+    """Binned features of every fold's training and held-out rows, for all candidates of a recipe.
+
+    Steps that use the target are fitted on a fold's training rows only, target-free steps once on
+    all rows. ``served`` is the fold that a row was prepared for; it is held out where that's its own.
+    """
     coded, _, _ = recipe.fit_transform(train, [], supervised=False)
     coded = coded.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def one(f: int):
-        fit_rows = coded.where(F.col("fold") != f)
-        val_rows = coded.where(F.col("fold") == f)
-        a, (b,), feats = recipe.fit_transform(fit_rows, [val_rows], unsupervised=False)
-        tr_vec = prepare(a, feats, COST_TARGET, COST_ID, "fold")
-        va_vec = B.assemble(b, feats).withColumn("_label", nan_to_null(F.col(COST_TARGET))).select(
-            "_label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-        return tr_vec, va_vec
-
-    return parallel_map(one, range(N_FOLDS))
+    frames = []
+    for f in range(N_FOLDS):
+        a, (b,), feats = recipe.fit_transform(coded.where(F.col("fold") != f), [coded.where(F.col("fold") == f)], unsupervised=False)
+        frames.append(prepare(a.unionByName(b), feats, COST_TARGET, COST_ID, "fold").withColumn("served", F.lit(f)))
+    return B.binned(reduce(DataFrame.unionByName, frames), ["fold", "served", "_label"])
 
 
-def recipe_cv(folds: list[tuple[DataFrame, DataFrame]], preset: B.BoosterPreset) -> tuple[float, list[float]]:
+def recipe_cv(data: Binned, preset: B.BoosterPreset) -> tuple[float, list[float]]:
     """Mean fold RMSE of one booster preset over prepared recipe folds."""
-    def one(f: int):
-        tr_vec, va_vec = folds[f]
-        model = B.fit(preset, tr_vec, "features", "_train_label")
-        return model.transform(va_vec).agg(M.rmse("_label", "prediction").alias("r")).first()["r"]
-
-    scores = [float(s) for s in parallel_map(one, range(N_FOLDS))]
+    fits = [B.Fit(preset, (F.col("served") == f) & (F.col("fold") != f)) for f in range(N_FOLDS)]
+    models = B.fit_all(data, fits)
+    held = data.rows.where("served = fold").withColumn("p", chosen_predictor(models, data.edges)("codes", "fold"))
+    found = {r["fold"]: r["e"] for r in held.groupBy("fold").agg(M.rmse("_label", "p").alias("e")).collect()}
+    scores = [float(found[f]) for f in sorted(found)]
     return sum(scores) / len(scores), scores
 
 
@@ -500,7 +458,7 @@ def recipe_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     recipe = R.get_recipe(win[1])
     preset = candidates[win[0] - 1][1]
     a, (b,), feats = recipe.fit_transform(train, [test])
-    model = B.fit(preset, prepare(a, feats, COST_TARGET, COST_ID, "fold"), "features", "_train_label")
+    model = B.fit(preset, prepare(a, feats, COST_TARGET, COST_ID, "fold"))
     pred = ensemble_predict([model], b, feats, COST_ID, "_p")
     write_predictions(pred.select(COST_ID, floor_at("_p").alias(COST_TARGET)), COST_ID, COST_TARGET,
                       f"{out}/submission")
@@ -509,63 +467,6 @@ def recipe_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return spark.createDataFrame(rows, schema)
 
 
-COUNTRY_PRESET = B.leaves_preset("country", 31, 0.02, 1000)
-MIN_GROUP_ROWS = 5
-
-
-def country_model_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           min_rows: int = MIN_GROUP_ROWS, preset: B.BoosterPreset = COUNTRY_PRESET) -> DataFrame:
-    """A five-fold ensemble per country (and a global one for the rest); each test row is
-    predicted by its country's ensemble."""
-    out = _out(spark, "country_model_forecast", out_dir)
-    tr, te, feats = cost_frames(spark, data_dir, R.STACKED)
-    counts = {r["country"]: r["n"] for r in tr.where(F.col("country").isNotNull()).groupBy("country")
-              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    groups = sorted(g for g, n in counts.items() if n >= min_rows)
-    tagged_tr = tr.withColumn("model_group", F.when(F.col("country").isin(groups), F.col("country")).otherwise("global"))
-    data = prepare(tagged_tr, feats, COST_TARGET, COST_ID, "fold", carry=("model_group",))
-    names = [*groups, "global"]
-
-    def fit_one(args):
-        g, f = args
-        rows = data if g == "global" else data.where(F.col("model_group") == g)
-        try:
-            return B.fit(preset, rows.where(F.col("fold") != f), "features", "_train_label")
-        except B.EmptyTrainingSet:
-            return None  # every row of this small group sits in fold f: the global fold model stands in
-
-    jobs = [(g, f) for g in names for f in range(N_FOLDS)]
-    fitted = dict(zip(jobs, parallel_map(fit_one, jobs)))
-    for (g, f), m in list(fitted.items()):
-        if m is None:
-            fitted[(g, f)] = fitted[("global", f)]
-    scores = {}
-    for g in names:
-        rows = data if g == "global" else data.where(F.col("model_group") == g)
-        parts = [fitted[(g, f)].transform(rows.where(F.col("fold") == f)) for f in range(N_FOLDS)]
-        oof = parts[0]
-        for p in parts[1:]:
-            oof = oof.unionByName(p)
-        scores[g] = oof.agg(M.rmsle("_label", floor_at("prediction")).alias("r")).first()["r"]
-    group_scores = [scores[g] for g in groups] or [scores["global"]]
-    mean_group = sum(group_scores) / len(group_scores)
-    test = te.withColumn("model_group", F.when(F.col("country").isin(groups), F.col("country")).otherwise("global"))
-    preds = []
-    for g in names:
-        part = test.where(F.col("model_group") == g)
-        p = ensemble_predict([fitted[(g, f)] for f in range(N_FOLDS)], part, feats, COST_ID, "_p")
-        preds.append(p.select(COST_ID, "_p"))
-    allp = preds[0]
-    for p in preds[1:]:
-        allp = allp.unionByName(p)
-    result = test.select(COST_ID, "country", "model_group").join(allp, COST_ID).select(
-        COST_ID, "country", "model_group", floor_at("_p").alias(COST_TARGET)
-    )
-    write_predictions(result, COST_ID, COST_TARGET, f"{out}/submission")
-    _write_report(spark, f"{out}/report", {"group_rmsle": scores, "mean_group_rmsle": mean_group})
-    return result
-
-
 # ---------------------------------------------------------------------------
 # Panel models
 # ---------------------------------------------------------------------------
@@ -628,26 +529,13 @@ def sequence_cv_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
         ok = ok & F.col(c).isNotNull()
     rows = feats.where(ok)
     data = {t: prepare(rows, names, t, "_key", "fold") for t in ("t0", "t1")}
-
-    def fit_one(args):
-        t, f = args
-        d = data[t]
-        return B.fit(preset, d if f is None else d.where(F.col("fold") != f), "features", "_train_label")
-
-    jobs = [(t, f) for t in ("t0", "t1") for f in [*range(N_FOLDS), None]]
-    fitted = dict(zip(jobs, parallel_map(fit_one, jobs)))
-    for t in ("t0", "t1"):
-        fitted[(t, None)].write().overwrite().save(f"{out}/models/{t}")
-    per = []
-    for t in ("t0", "t1"):
-        parts = [fitted[(t, f)].transform(data[t].where(F.col("fold") == f)).select(
-            "_key", "fold", F.col("_label").alias(f"y_{t}"), F.col("prediction").alias(f"p_{t}")) for f in range(N_FOLDS)]
-        o = parts[0]
-        for p in parts[1:]:
-            o = o.unionByName(p)
-        per.append(o)
-    r0 = per[0].groupBy("fold").agg(F.count(F.lit(1)).alias("n_valid"), M.pearson("y_t0", "p_t0").alias("r_t0"))
-    r1 = per[1].groupBy("fold").agg(M.pearson("y_t1", "p_t1").alias("r_t1"))
+    per = {}
+    for t, frame in data.items():
+        *folds, last = B.fit_all(frame, [*fold_fits(preset), B.Fit(preset)])
+        last.save(spark, f"{out}/models/{t}")
+        per[t] = frame.withColumn("p", chosen_predictor(folds)("features", "fold"))
+    r0 = per["t0"].groupBy("fold").agg(F.count(F.lit(1)).alias("n_valid"), M.pearson("_label", "p").alias("r_t0"))
+    r1 = per["t1"].groupBy("fold").agg(M.pearson("_label", "p").alias("r_t1"))
     res = r0.join(r1, "fold").withColumn(
         "weighted_pearson", (F.coalesce(F.col("r_t0"), F.lit(0.0)) + F.coalesce(F.col("r_t1"), F.lit(0.0))) / 2.0
     )
@@ -659,21 +547,13 @@ def fit_panel_scorers(spark: SparkSession, data_dir: str, out_dir: str,
     """Fit one model per target on p0..p11 (NULL and NaN as 0) and save them; returns their paths."""
     raw = load(spark, data_dir, "seq_steps")
     paths = {}
-
-    def one(t):
+    for t in ("t0", "t1"):
         rows = raw.where(nan_to_null(F.col(t)).isNotNull()).withColumn("_key", _panel_key())
-        d = prepare(rows, SEQ_FEATURES, t, "_key", "seq_ix")
-        m = B.fit(preset, d, "features", "_train_label")
-        path = f"{out_dir}/{t}"
-        m.write().overwrite().save(path)
-        return t, path
-
-    for t, p in parallel_map(one, ["t0", "t1"]):
-        paths[t] = p
+        paths[t] = f"{out_dir}/{t}"
+        B.fit(preset, prepare(rows, SEQ_FEATURES, t, "_key", "seq_ix")).save(spark, paths[t])
     return paths
 
 
-
 def group_kfold_cross_validation(spark: SparkSession, data_dir: str, group: str = "geolocation_name") -> DataFrame:
     """Five-fold CV of the cost model with whole places per fold (the scheme task detection picks
     when a group column exists): per fold, the held-out rows and their RMSE, so the score can be

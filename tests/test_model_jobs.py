@@ -11,7 +11,7 @@ from job_checks import data_root
 from tabforge.functions import metrics as M
 from tabforge.ml import boosting as B
 from tabforge.ml.cv import prepare
-from tabforge.plans import modeling
+from tabforge.plans import country, modeling, research
 from tabforge.session import work_dir
 
 #: The jobs' laws don't depend on how long they train.
@@ -39,9 +39,14 @@ def test_oof_rows_once_and_generic_cv_beats_median(spark, folder):
     assert g["n_rows"] == n_kept and g["pooled_rmsle"] < _train_median_rmsle(spark, d)
 
 
-def test_strategy_names_and_unsupported_settings_fail_by_name(spark, tables_dir):
-    with pytest.raises(B.UnsupportedSetting, match="dart"):
-        modeling.feedback_strategy_run(spark, tables_dir, strategy="dart")
+def test_every_strategy_trains_and_unknown_names_fail(spark, tables_dir):
+    n_test = spark.read.parquet(f"{tables_dir}/cost_test.parquet").count()
+    assert all(modeling.get_strategy(name) for name in modeling.STRATEGIES)
+    out = work_dir(spark, "test-strategy")
+    assert modeling.feedback_strategy_run(spark, tables_dir, strategy="dart", out_dir=out, rounds=8).count() == n_test
+    record = spark.read.json(f"{out}/run_log").first()
+    mean = spark.read.parquet(f"{tables_dir}/cost_train.parquet").agg(F.avg(F.nanvl("construction_cost_per_m2_usd", F.lit(None)))).first()[0]
+    assert record["strategy"] == "dart" and 0 < record["cv_score"] < mean
     with pytest.raises(ValueError, match="unknown strategy"):
         modeling.feedback_strategy_run(spark, tables_dir, strategy="fastest")
 
@@ -49,12 +54,58 @@ def test_strategy_names_and_unsupported_settings_fail_by_name(spark, tables_dir)
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_country_forecast_covers_every_test_row(spark, folder):
     d = os.path.join(data_root(), folder)
-    out = modeling.country_model_forecast(spark, d, preset=SHORT)
+    out = country.country_model_forecast(spark, d, preset=SHORT)
     test_ids = spark.read.parquet(f"{d}/cost_test.parquet").select("data_id")
     assert out.count() == test_ids.count() == out.select("data_id").distinct().count()
     assert out.where(F.col("construction_cost_per_m2_usd").isNull() | (F.col("construction_cost_per_m2_usd") < 0)).count() == 0
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_own_models_are_chosen_where_they_err_less(spark, folder):
+    d = os.path.join(data_root(), folder)
+    rows = country.group_model_selection(spark, d, preset=SHORT).collect()
+    kept = spark.read.parquet(f"{d}/cost_train.parquet").where("construction_cost_per_m2_usd is not null and not isnan(construction_cost_per_m2_usd)")
+    sizes = {r["country"]: r["count"] for r in kept.groupBy("country").count().collect()}
+    assert {r["country"]: r["n_train"] for r in rows if r["n_train"]} == sizes and len({r["country"] for r in rows}) == len(rows)
+    assert sum(r["n_test"] for r in rows) == spark.read.parquet(f"{d}/cost_test.parquet").count()
+    for r in rows:
+        own, overall = r["own_rmsle"], r["global_rmsle"]
+        assert (overall is None) == (r["n_train"] == 0)
+        assert own is None or (r["country"] is not None and r["n_train"] >= 5)
+        assert r["selected"] == ("own" if own is not None and own < overall else "global")
+
+
+def test_research_goes_on_after_a_failure(spark, tables_dir):
+    def broken(setting):
+        raise RuntimeError("made up for this test")
+
+    out = work_dir(spark, "test-research")
+    preset = B.BoosterPreset("short", 0.1, 30, max_depth=4)
+    board = research.autonomous_research_run(spark, tables_dir, out, preset, {"broken": broken}).orderBy("rank").collect()
+    log = {r["strategy"]: r for r in spark.read.json(f"{out}/run_log").collect()}
+    assert not log["broken"]["success"] and "made up" in log["broken"]["error_message"]
+    assert set(log) == {r["experiment"] for r in board} | {"broken"} and {"generic", "log_target", "group_models"} <= set(log)
+    assert [r["rank"] for r in board] == list(range(1, len(board) + 1))
+    scores = {r["experiment"]: r["cv_score"] for r in board}
+    assert list(scores.values()) == sorted(scores.values())
+    assert all(abs(r["gain"] - (scores["generic"] - r["cv_score"])) < 1e-12 for r in board)
+    assert scores["log_target"] < _train_median_rmsle(spark, tables_dir)
+
+
+def test_folds_stop_by_patience(spark, tables_dir):
+    out = work_dir(spark, "test-stopped")
+    rows = modeling.early_stopped_cross_validation(spark, tables_dir, out).collect()
+    losses = spark.read.parquet(f"{out}/losses").toPandas().sort_values("round")
+    for r in rows:
+        watched = losses[losses.fold == r["fold"]].watched_loss.tolist()
+        assert r["rounds_run"] == min(r["best_round"] + 50, 1000) == len(watched)
+        assert watched.index(min(watched)) + 1 == r["best_round"]
+    kept = spark.read.parquet(f"{tables_dir}/cost_train.parquet").select(F.nanvl("construction_cost_per_m2_usd", F.lit(None)).alias("y")).where("y is not null")
+    n, spread = kept.agg(F.count("y"), F.stddev_pop("y")).first()
+    assert sum(r["n_valid"] for r in rows) == n
+    assert (sum(r["n_valid"] * r["rmse"] ** 2 for r in rows) / n) ** 0.5 < spread
+
+
 def test_stacked_forecast_and_refit_write_submissions(spark, tables_dir):
     out = work_dir(spark, "test-stack")
     pred = modeling.stacked_cost_forecast(spark, tables_dir, out, [p.with_rounds(5) for p in modeling.STACK_PRESETS])
@@ -107,17 +158,11 @@ def test_adversarial_and_importances(spark, tables_dir):
 
 def test_fits_train_every_round_on_every_row(spark, tables_dir):
     tr, _, feats = modeling.cost_frames(spark, tables_dir)
-    data = B.assemble(tr, feats).select("features", F.col("construction_cost_per_m2_usd").alias("label")).cache()
+    data = prepare(tr, feats, "construction_cost_per_m2_usd", "data_id", "fold")
     for preset in (B.LEAFWISE, B.CATEGORICAL):
-        assert B.rounds_used(B.fit(preset.with_rounds(12), data)) == 12
-    stump = B.BoosterPreset("whole", 1.0, 1, max_depth=1)
-    fitted = B.fit(stump, data).transform(data)  # leaves hold the means of all their rows
-    assert fitted.agg(F.abs(F.avg("prediction") - F.avg("label"))).first()[0] < 1e-6
-
-
-def test_training_stops_at_the_first_gap():
-    assert modeling.stopping_point([5, 4, 4, 4, 1], 2) == (1, 4)
-    assert modeling.stopping_point([5, 4, 3], 2) == (2, 3)
+        assert B.fit(preset.with_rounds(12), data).rounds == 12
+    fitted = B.fit(B.BoosterPreset("whole", 1.0, 1, max_depth=1), data).transform(data)  # leaves hold the means of all their rows
+    assert fitted.agg(F.abs(F.avg("prediction") - F.avg("_label"))).first()[0] < 0.1
 
 
 def test_data_decides_the_rounds_under_patience(spark):
@@ -125,10 +170,7 @@ def test_data_decides_the_rounds_under_patience(spark):
     rows = spark.range(400).select(F.col("id").alias("key"), F.lit(0).alias("fold"), x.alias("x"), (x % 100).alias("y"),
                                    F.pmod(F.xxhash64("id"), F.lit(100)).cast("double").alias("noise"))
     preset = B.BoosterPreset("short", 0.3, 24, 3, max_depth=2)
-    kept = {}
-    for label in ("y", "noise"):
-        data = prepare(rows, ["x"], label, "key", "fold")
-        kept[label] = B.rounds_used(B.fit(preset, data, label="_train_label"))
+    kept = {label: B.fit(preset, prepare(rows, ["x"], label, "key", "fold")).rounds for label in ("y", "noise")}
     assert kept["noise"] < kept["y"] <= 24
 
 

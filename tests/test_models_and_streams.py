@@ -8,7 +8,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from tabforge.functions import metrics as M
@@ -16,6 +15,7 @@ from tabforge.ml import boosting as B
 from tabforge.ml.cv import cross_validate, ensemble_predict
 from tabforge.ml.evaluate import auc, binary_metrics
 from tabforge.ml.stacking import fit_ridge
+from tabforge.ml.trees import BoostedTrees
 from tabforge.operators.folds import kfold
 from tabforge.plans import runlogs
 from tabforge.session import checkpoint_root
@@ -34,13 +34,11 @@ def planted(spark, n=600, seed=5):
 
 
 def test_presets_reject_what_the_engine_cannot_do():
-    with pytest.raises(B.UnsupportedSetting, match="boosting='dart'"):
-        B.leaves_preset("x", 31, 0.05, 100, boosting="dart").check()
-    with pytest.raises(B.UnsupportedSetting, match="l2=3"):
-        B.BoosterPreset("cat", 0.05, 100, max_depth=6, l2=3).check()
-    assert B.leaves_preset("a", 31, 0.05, 10).depth == 5
-    assert B.leaves_preset("b", 63, 0.05, 10).depth == 6
-    assert B.leaves_preset("c", 16, 0.05, 10).depth == 4
+    with pytest.raises(B.UnsupportedSetting, match="boosting='goss'"):
+        B.leaves_preset("x", 31, 0.05, 100, boosting="goss").check()
+    with pytest.raises(B.UnsupportedSetting, match="l1=3"):
+        B.BoosterPreset("cat", 0.05, 100, max_depth=6, l1=3).check()
+    assert B.leaves_preset("a", 31, 0.05, 10).leaves == 31 and B.BoosterPreset("b", max_depth=6).leaves == 64
 
 
 def test_cross_validation_is_out_of_fold_and_beats_the_mean(spark):
@@ -72,8 +70,8 @@ def test_saved_model_predicts_the_same(spark):
     df = kfold(planted(spark, 200), "key")
     cv = cross_validate(df, ["p0", "p1", "p2"], "y", "key", B.BoosterPreset("t", 0.2, 10, max_depth=3))
     path = f"{checkpoint_root(spark)}/test-model-roundtrip"
-    cv.models[0].write().overwrite().save(path)
-    loaded = GBTRegressionModel.load(path)
+    cv.models[0].save(spark, path)
+    loaded = BoostedTrees.load(spark, path)
     a = ensemble_predict([cv.models[0]], df, ["p0", "p1", "p2"], "key").orderBy("key").collect()
     b = ensemble_predict([loaded], df, ["p0", "p1", "p2"], "key").orderBy("key").collect()
     assert [r["prediction"] for r in a] == [r["prediction"] for r in b]
