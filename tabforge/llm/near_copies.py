@@ -4,10 +4,11 @@ Shingles have one order for all texts, those with rare words first. Two sets tha
 similar enough share one of their first shingles, so only these prefixes are joined.
 Equal sets count once, and sets of one size with identical prefixes form a group:
 
-1. Groups that share a prefix shingle are found from counts by shingle, and groups
-   that share none are done.
-2. The groups are expanded, and every set is held against a few sets of each shingle,
-   of which those that it resembles most are verified. Such pairs are links, and links join components.
+1. Groups that share a prefix shingle are found from counts of groups by shingle, so that copies
+   count once; groups that share none are done.
+2. The other groups are expanded, and every set is held against a few sets of each shingle. Pairs
+   whose sizes differ too much are dropped at once; of the rest, those that a set resembles most
+   are verified. Such pairs are links, and links join components.
 3. What is left are pairs across components that share a prefix shingle. A bitmap of
    each set bounds the pair's difference from below; what passes is verified too.
 
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,9 +161,14 @@ def _difference(x: str, y: str):
     return sum((F.bit_count(F.col(f"{x}.{b}").bitwiseXOR(F.col(f"{y}.{b}"))) for b in BITMAP), F.lit(0))
 
 
-def _may_link(x: str, y: str, percent: int):
+def _alike_in_size(n: Column, m: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough at all."""
+    return (100 * n >= percent * m) & (100 * m >= percent * n)
+
+
+def _may_link(x: str, y: str, percent: int) -> Column:
     n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
-    return (100 * n >= percent * m) & (100 * m >= percent * n) & ((100 + percent) * _difference(x, y) <= (100 - percent) * (n + m))
+    return _alike_in_size(n, m, percent) & ((100 + percent) * _difference(x, y) <= (100 - percent) * (n + m))
 
 
 def link_sets(df: DataFrame, text: str, planned: DataFrame, size: int, percent: int) -> DataFrame:
@@ -171,15 +177,18 @@ def link_sets(df: DataFrame, text: str, planned: DataFrame, size: int, percent:
         planned.where("n_shingles > 0").groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("group_id", "n_shingles", "bits"))), "members"
     )
     bitmaps = members.select("set_id", F.col("n_shingles").alias("n"), *(F.col("bits")[i].alias(b) for i, b in enumerate(BITMAP)))
-    groups = planned.where("n_shingles > 0").select("group_id", F.explode("prefix").alias("gram"))
+    groups = stored(planned.where("n_shingles > 0").groupBy("group_id").agg(F.first("prefix").alias("prefix")), "groups")
+    groups = groups.select("group_id", F.explode("prefix").alias("gram"))
     shared = maybe_broadcast(groups.groupBy("gram").count().where("count > 1").select("gram"))
     crowded = members.groupBy("group_id").agg(F.count("*").alias("n")).where("n > 1").select("group_id", F.col("group_id").alias("gram"))
-    met = groups.join(shared, "gram").select("group_id", "gram").distinct().unionAll(crowded)
-    places = stored(met.join(members.select("group_id", "set_id"), "group_id").select("gram", "set_id"), "places")
-    pivots = places.groupBy("gram").agg(*(F.min(F.struct(F.xxhash64("set_id", F.lit(k)), "set_id"))["set_id"].alias(f"b{k}") for k in range(PIVOTS)))
-    pivots = pivots.select("gram", F.explode(F.array_distinct(F.array(*(f"b{k}" for k in range(PIVOTS))))).alias("b"))
-
-    stars = places.join(pivots, "gram").where("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct()
+    met = groups.join(shared, "gram").select("group_id", "gram").unionAll(crowded)
+    places = stored(met.join(members.select("group_id", "set_id", F.col("n_shingles").alias("n")), "group_id").select("gram", "set_id", "n"), "places")
+    pivots = places.groupBy("gram").agg(*(F.min(F.struct(F.xxhash64("set_id", F.lit(k)), "set_id", "n")).alias(f"b{k}") for k in range(PIVOTS)))
+    pivots = pivots.select("gram", F.explode(F.array_distinct(F.array(*(F.struct(f"b{k}.set_id", f"b{k}.n") for k in range(PIVOTS))))).alias("p"))
+    pivots = pivots.select("gram", F.col("p.set_id").alias("b"), F.col("p.n").alias("m"))
+
+    stars = places.join(pivots, "gram").where((F.col("set_id") != F.col("b")) & _alike_in_size(F.col("n"), F.col("m"), percent))
+    stars = stars.select(F.col("set_id").alias("a"), "b").distinct()
     x, y = bitmaps.alias("x"), bitmaps.alias("y")
     near = stars.join(x, F.col("a") == F.col("x.set_id")).join(y, F.col("b") == F.col("y.set_id")).where(_may_link("x", "y", percent))
     near = near.select("a", "b", _difference("x", "y").alias("d"))
@@ -189,7 +198,7 @@ def link_sets(df: DataFrame, text: str, planned: DataFrame, size: int, percent:
     links = stored(_verified(best, df, text, size, percent), "links")
     roots = components(links).withColumnRenamed("node", "set_id")
 
-    rooted = places.join(roots, "set_id", "left").select("gram", "set_id", F.coalesce("root", "set_id").alias("root"))
+    rooted = places.drop("n").join(roots, "set_id", "left").select("gram", "set_id", F.coalesce("root", "set_id").alias("root"))
     mixed = rooted.groupBy("gram").agg(F.min(F.struct("set_id", "root")).alias("s"), F.min("root").alias("l"), F.max("root").alias("h"))
     mixed = mixed.where("l <> h").select("gram", F.col("s.root").alias("main"))
     open_places = stored(rooted.join(mixed, "gram").join(bitmaps, "set_id"), "open")
