@@ -4,8 +4,8 @@ Shingles have one order for all texts, those with rare words first. Two sets tha
 similar enough share one of their first shingles, so only these prefixes are joined.
 Equal sets count once, and sets of one size with identical prefixes form a group:
 
-1. Groups that share a prefix shingle are found from counts of groups by shingle, so that copies
-   count once; groups that share none are done.
+1. Groups that share a prefix shingle are found by shingle, where copies of one text
+   don't count; groups that share none are done.
 2. The other groups are expanded, and every set is held against a few sets of each shingle. Pairs
    whose sizes differ too much are dropped at once; of the rest, those that a set resembles most
    are verified. Such pairs are links, and links join components.
@@ -177,11 +177,10 @@ def link_sets(df: DataFrame, text: str, planned: DataFrame, size: int, percent:
         planned.where("n_shingles > 0").groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("group_id", "n_shingles", "bits"))), "members"
     )
     bitmaps = members.select("set_id", F.col("n_shingles").alias("n"), *(F.col("bits")[i].alias(b) for i, b in enumerate(BITMAP)))
-    groups = stored(planned.where("n_shingles > 0").groupBy("group_id").agg(F.first("prefix").alias("prefix")), "groups")
-    groups = groups.select("group_id", F.explode("prefix").alias("gram"))
-    shared = maybe_broadcast(groups.groupBy("gram").count().where("count > 1").select("gram"))
+    groups = planned.where("n_shingles > 0").select("group_id", F.explode("prefix").alias("gram"))
+    shared = maybe_broadcast(groups.groupBy("gram").agg(F.min("group_id").alias("l"), F.max("group_id").alias("h")).where("l <> h").select("gram"))
     crowded = members.groupBy("group_id").agg(F.count("*").alias("n")).where("n > 1").select("group_id", F.col("group_id").alias("gram"))
-    met = groups.join(shared, "gram").select("group_id", "gram").unionAll(crowded)
+    met = groups.join(shared, "gram").select("group_id", "gram").distinct().unionAll(crowded)
     places = stored(met.join(members.select("group_id", "set_id", F.col("n_shingles").alias("n")), "group_id").select("gram", "set_id", "n"), "places")
     pivots = places.groupBy("gram").agg(*(F.min(F.struct(F.xxhash64("set_id", F.lit(k)), "set_id", "n")).alias(f"b{k}") for k in range(PIVOTS)))
     pivots = pivots.select("gram", F.explode(F.array_distinct(F.array(*(F.struct(f"b{k}.set_id", f"b{k}.n") for k in range(PIVOTS))))).alias("p"))
