@@ -20,7 +20,7 @@ from tabforge.operators.quantiles import exact_quantiles
 from tabforge.plans import cost_recipes as R
 from tabforge.sources.files import attach_image_paths
 from tabforge.sources.tables import (
-    COST_ID, COST_TARGET, COST_TEST_SCHEMA, COST_TRAIN_SCHEMA, load, load_train_test, table_path, union_splits,
+    COST_ID, COST_TARGET, COST_TEST_SCHEMA, COST_TRAIN_SCHEMA, load, load_train_test, stored_path, union_splits,
 )
 
 # DuckDB form of the seeded fold hash used by the SQL below.
@@ -43,9 +43,9 @@ def _both(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def train_test_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both tables read with explicit schemas, checked, and stacked with a ``split`` column."""
+    """Both tables, Parquet or CSV with a header, read with explicit schemas, checked, and stacked with a ``split`` column."""
     train, test = load_train_test(
-        spark, table_path(data_dir, "cost_train"), table_path(data_dir, "cost_test"), COST_TARGET,
+        spark, stored_path(spark, data_dir, "cost_train"), stored_path(spark, data_dir, "cost_test"), COST_TARGET,
         COST_TRAIN_SCHEMA, COST_TEST_SCHEMA,
     )
     return union_splits(train, test, COST_TARGET)

@@ -79,6 +79,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def stored_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``<name>.parquet`` in the folder, or ``<name>.csv`` where only that exists."""
+    path = table_path(data_dir, name)
+    csv = path.removesuffix(".parquet") + ".csv"
+    return csv if not _exists(spark, path) and _exists(spark, csv) else path
+
+
 def check_pair(train: DataFrame, test: DataFrame, target: str) -> None:
     """Fail, naming the problem, unless the pair is a consistent train/test split."""
     if target not in train.columns:
