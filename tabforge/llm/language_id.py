@@ -269,10 +269,12 @@ def fit_languages(df: DataFrame, key: str = "doc_id", text: str = "text", lang:
 
     A passage begins at a place that a hash of the key chooses. Rows without a text, a label or a key don't count.
     """
-    labelled = bounded_sample(df.select(key, text, lang).where(F.col(text).isNotNull() & F.col(lang).isNotNull()), key, rows)
-    words = F.split(F.trim(text), r"\s+")
+    labelled = df.select(key, text, lang).where(F.col(text).isNotNull() & F.col(lang).isNotNull())
+    # Keys are drawn first, so that only passages of the chosen texts are moved.
+    chosen = labelled.join(F.broadcast(bounded_sample(labelled.select(key), key, rows).distinct()), key, "left_semi")
     start = F.pmod(F.xxhash64(F.lit("passage"), key), F.greatest(F.size("words") - PASSAGE_WORDS + 1, F.lit(1))).cast("int") + 1
-    passages = labelled.select(key, lang, words.alias("words")).select(key, lang, F.array_join(F.slice("words", start, PASSAGE_WORDS), " ").alias("passage"))
+    words = chosen.select(key, lang, F.split(F.trim(text), r"\s+").alias("words"))
+    passages = words.select(key, lang, F.array_join(F.slice("words", start, PASSAGE_WORDS), " ").alias("passage")).limit(rows)
     found = passages.orderBy(F.xxhash64(F.lit("order"), key), "passage", lang).toArrow()
     return train(list(zip(found.column("passage").to_pylist(), map(str, found.column(lang).to_pylist()))))
 
