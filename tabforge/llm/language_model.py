@@ -253,6 +253,7 @@ def train(df: DataFrame, text: str, vocabulary: Vocabulary) -> Model:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, weights, squares, n = sent.value, np.zeros(shape, np.float32), np.full(shape, 1.0, np.float32), 0
         ties, tie_squares, letters = np.zeros(tied), np.ones(tied), np.zeros(1 << 16)
+        weights[0] += np.log((known.mass + ADDED) / (known.n_tokens + ADDED * CLASSES))  # the classes' shares before any context
         for batch in batches:
             for texts in chunks(batch.column(0)):
                 owner, token, spans = tokens(texts)
