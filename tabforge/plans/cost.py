@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.functions.columns import expm1_clipped, floor_at, log1p_safe, nan_to_null
+from tabforge.functions.columns import clean_numeric, expm1_clipped, floor_at, log1p_safe, nan_to_null
 from tabforge.functions.metrics import mae, rmse, rmsle, n_pairs
 from tabforge.operators import detect, encode, profile
 from tabforge.operators.binning import uniform_bin
 from tabforge.operators.folds import group_kfold, kfold, seeded_sample
 from tabforge.operators.quantiles import exact_quantiles
+from tabforge.operators.shift import column_shift
+from tabforge.operators.tidy import mark_conflicts, one_spelling
 from tabforge.plans import cost_recipes as R
+from tabforge.session import work_dir
 from tabforge.sources.files import attach_image_paths
 from tabforge.sources.tables import (
     COST_ID, COST_TARGET, COST_TEST_SCHEMA, COST_TRAIN_SCHEMA, load, load_train_test, stored_path, union_splits,
@@ -608,3 +611,76 @@ SELECT 'train' AS split, data_id, {_FEATURE_LIST_SQL} AS features, construction_
 UNION ALL
 SELECT 'test', data_id, {_FEATURE_LIST_SQL}, CAST(NULL AS DOUBLE) FROM cost_test
 """
+
+
+# ---------------------------------------------------------------------------
+# Train and test side by side
+# ---------------------------------------------------------------------------
+
+FILE_NAMES = ["sentinel2_tiff_file_name", "viirs_tiff_file_name"]
+CATEGORIES = [f.name for f in COST_TEST_SCHEMA if f.dataType.simpleString() == "string" and f.name not in (COST_ID, *FILE_NAMES)]
+
+
+def train_test_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns differ between training and test data, and how many test rows hold unseen text values."""
+    return column_shift(*_pair(spark, data_dir), skip=(COST_ID,))
+
+
+def _shift_sql() -> str:
+    parts = []
+    for f in COST_TEST_SCHEMA:
+        c, text = f.name, f.dataType.simpleString() == "string"
+        if c == COST_ID:
+            continue
+        value = c if text else f"CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END"
+        gap = "abs(a / nullif(sum(a) OVER (), 0) - b / nullif(sum(b) OVER (), 0))" if text else (
+            "abs(sum(a) OVER (ORDER BY v) / nullif(sum(a) OVER (), 0) - sum(b) OVER (ORDER BY v) / nullif(sum(b) OVER (), 0))")
+        parts.append(f"""
+SELECT '{c}' AS column_name, (SELECT avg(CAST({value} IS NULL AS INT)) FROM cost_train) AS null_share_train,
+       (SELECT avg(CAST({value} IS NULL AS INT)) FROM cost_test) AS null_share_test,
+       {"coalesce(sum(b) FILTER (a = 0), 0) / nullif(sum(b), 0)" if text else "CAST(NULL AS DOUBLE)"} AS unseen_share,
+       {"sum(gap) / 2" if text else "max(gap)"} AS distance
+FROM (SELECT *, {gap} AS gap FROM (
+  SELECT v, CAST(sum(a) AS DOUBLE) AS a, CAST(sum(1 - a) AS DOUBLE) AS b FROM (
+    SELECT {value} AS v, 1 AS a FROM cost_train UNION ALL SELECT {value}, 0 FROM cost_test) WHERE v IS NOT NULL GROUP BY v))""")
+    return " UNION ALL ".join(parts)
+
+
+TRAIN_TEST_SHIFT_REPORT_SQL = _shift_sql()
+
+
+def cost_table_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both tables with one spelling per category and repeated training rows once.
+
+    Training rows that share an id but still differ are left out; as they were stored, they are
+    written to ``quarantine`` below ``out_dir`` (a new folder below the shared checkpoint folder by default).
+    """
+    out = out_dir or work_dir(spark, "cost_table_cleanup")
+    columns = ["split", *COST_TRAIN_SCHEMA.names]
+    rows = one_spelling(clean_numeric(_both(spark, data_dir)), CATEGORIES).select(*columns)
+    train = mark_conflicts(rows.where("split = 'train'"), COST_ID)
+    marked = train.unionByName(rows.where("split = 'test'").withColumn("conflict", F.lit(False)))
+    marked.write.parquet(f"{out}/marked")
+    marked = spark.read.parquet(f"{out}/marked")
+    aside = marked.where("conflict").select(COST_ID).distinct()
+    load(spark, data_dir, "cost_train").join(aside, COST_ID, "left_semi").write.parquet(f"{out}/quarantine")
+    return marked.where(~F.col("conflict")).select(*columns)
+
+
+def _cleanup_sql() -> str:
+    trimmed = ", ".join(f"nullif(trim({c}, ' '), '') AS {c}" for c in CATEGORIES)
+    trimmed += "".join(f", CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" for c in (f.name for f in COST_TRAIN_SCHEMA if f.dataType.simpleString() == "double"))
+    best = ", ".join(
+        f"m_{c} AS (SELECT lower(v) AS k, first(v ORDER BY n DESC, v) AS v FROM"
+        f" (SELECT {c} AS v, count(*) AS n FROM t WHERE {c} IS NOT NULL GROUP BY 1) GROUP BY 1)" for c in CATEGORIES)
+    joins = " ".join(f"LEFT JOIN m_{c} ON lower(t.{c}) = m_{c}.k" for c in CATEGORIES)
+    chosen = ", ".join(f"m_{c}.v AS {c}" if c in CATEGORIES else f"t.{c}" for c in ["split", *COST_TRAIN_SCHEMA.names])
+    return f"""
+WITH s AS (SELECT 'train' AS split, * FROM cost_train UNION ALL BY NAME SELECT 'test' AS split, * FROM cost_test),
+t AS (SELECT split, data_id, year, {', '.join(FILE_NAMES)}, {trimmed} FROM s), {best},
+u AS (SELECT DISTINCT {chosen} FROM t {joins})
+SELECT * FROM u QUALIFY count(*) OVER (PARTITION BY split, data_id) = 1
+"""
+
+
+COST_TABLE_CLEANUP_SQL = _cleanup_sql()

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tabforge.functions import metrics as M
 from tabforge.functions.columns import floor_at, nan_to_null, seed_hash
 from tabforge.ml import boosting as B
+from tabforge.ml.blend import select_blend
 from tabforge.ml.cv import CVResult, cross_validate, ensemble_predict, fold_fits, mean_importance, prepare
 from tabforge.ml.evaluate import auc as exact_auc
 from tabforge.ml.stacking import fit_ridge
@@ -567,3 +568,16 @@ def group_kfold_cross_validation(spark: SparkSession, data_dir: str, group: str
     stats = _fold_stats(cv.oof, "rmse").join(groups, "fold", "left")
     return stats.select(F.col("fold").cast("int"), F.col("n_valid").cast("long"),
                         F.coalesce(F.col("n_groups"), F.lit(0)).cast("long").alias("n_groups"), "rmse")
+
+
+def oof_blend_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which saved cost-model runs to average, by their out-of-fold predictions."""
+    return select_blend(load(spark, data_dir, "oof_predictions"))
+
+
+def fit_lag_scorers(steps: DataFrame, out_dir: str, preset: B.BoosterPreset = PANEL_PRESET) -> None:
+    """Fit and save one model per target on the panel's features and its lag and rolling features."""
+    rows = P.sequence_features(steps).withColumn("_key", _panel_key())
+    for t in ("t0", "t1"):
+        known = rows.where(nan_to_null(F.col(t)).isNotNull())
+        B.fit(preset, prepare(known, P.feature_columns(), t, "_key", "seq_ix")).save(steps.sparkSession, f"{out_dir}/{t}")

@@ -553,3 +553,57 @@ SELECT cur.run_id, cur.project_id, cur.started_at, cur.logged_at, cur.strategy,
        cur.cv_std, cur.public_score, cur.features, cur.params, cur.success, CAST(v.n_versions AS INTEGER) AS n_versions
 FROM cur JOIN v USING (run_id)
 """
+
+
+# ---------------------------------------------------------------------------
+# Repairs
+# ---------------------------------------------------------------------------
+
+def error_repairs(executions: DataFrame) -> DataFrame:
+    """Episodes of failures, repairs and lost run time for each kind of error.
+
+    An episode is an unbroken series of failures in a run; it counts under the error class of its
+    first failure, and as repaired if a later execution of the run works. A failure outside any run
+    is an episode of its own.
+    """
+    works = F.col("status").isin("success", "error_fixed")
+    rows = executions.select(
+        "exec_id", "run_id", "started_at", "duration_seconds", F.coalesce(works, F.lit(False)).cast("long").alias("works"),
+        X.classify_error(X.error_text("error_message", "stderr")).alias("error_class"),
+    )
+    in_runs = running_aggregates(rows.where(F.col("run_id").isNotNull()), ["run_id"], ["started_at", "exec_id"],
+                                 {"worked": ("sum", "works", False)})
+    episodes = in_runs.groupBy("run_id", "worked").agg(
+        F.min_by("error_class", F.when(F.col("works") == 0, F.struct("started_at", "exec_id"))).alias("error_class"),
+        F.sum(1 - F.col("works")).alias("n_failures"),
+        F.sum(F.when(F.col("works") == 0, F.col("duration_seconds"))).alias("lost_seconds"),
+    )
+    last = episodes.groupBy("run_id").agg(F.max("worked").alias("_last"))
+    episodes = episodes.where(F.col("n_failures") > 0).join(last, "run_id").select(
+        "error_class", (F.col("worked") < F.col("_last")).cast("long").alias("repaired"), "n_failures", "lost_seconds")
+    alone = rows.where(F.col("run_id").isNull() & (F.col("works") == 0)).select(
+        "error_class", F.lit(0).cast("long").alias("repaired"), F.lit(1).cast("long").alias("n_failures"),
+        F.col("duration_seconds").alias("lost_seconds"))
+    return episodes.unionByName(alone).groupBy("error_class").agg(
+        F.count("*").alias("n_episodes"), F.sum("repaired").alias("n_repaired"), F.sum("n_failures").alias("n_failures"),
+        F.sum("lost_seconds").alias("lost_seconds"))
+
+
+def error_repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of error are repaired by running code again, and how much run time the failures cost."""
+    return error_repairs(load(spark, data_dir, "executions"))
+
+
+ERROR_REPAIR_REPORT_SQL = f"""
+WITH e AS (
+  SELECT *, status IN ('success', 'error_fixed') AS works, {_families_sql()} AS class,
+         coalesce(CAST(run_id AS VARCHAR), 'alone ' || exec_id) AS run FROM executions),
+g AS (SELECT *, count(*) FILTER (works) OVER (PARTITION BY run ORDER BY started_at, exec_id) AS worked,
+             count(*) FILTER (works) OVER (PARTITION BY run) AS all_worked FROM e),
+p AS (SELECT run, worked, any_value(all_worked) > worked AS repaired, count(*) AS n, sum(duration_seconds) AS s,
+             first(class ORDER BY started_at, exec_id) AS error_class
+      FROM g WHERE NOT works GROUP BY run, worked)
+SELECT error_class, count(*) AS n_episodes, CAST(count(*) FILTER (repaired) AS BIGINT) AS n_repaired,
+       CAST(sum(n) AS BIGINT) AS n_failures, sum(s) AS lost_seconds
+FROM p GROUP BY error_class
+"""
