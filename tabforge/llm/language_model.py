@@ -179,7 +179,7 @@ def contexts(owner: np.ndarray, feature: np.ndarray) -> np.ndarray:
     one[1:] = np.where(owner[1:] == owner[:-1], feature[:-1], CLASSES)
     two[2:] = np.where(owner[2:] == owner[:-2], feature[:-2], CLASSES)
     pair = mix((one * 8192 + two).astype(np.uint64)) >> np.uint64(64 - FEATURE_PLACES_LOG2)
-    return np.stack([one, two, pair.astype(np.int64)])
+    return np.stack([one, two, pair.astype(np.int64)]).astype(np.uint16)  # numpy sorts short integers in linear time
 
 
 def class_shares(weights: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -189,7 +189,7 @@ def class_shares(weights: np.ndarray, places: np.ndarray) -> np.ndarray:
         z += weights[family][places[family]]
     z -= z.max(axis=1, keepdims=True)
     np.exp(z, out=z)
-    z /= z.sum(axis=1, keepdims=True)
+    z /= (z @ np.ones(CLASSES, z.dtype))[:, None]
     return z
 
 
