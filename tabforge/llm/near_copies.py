@@ -42,6 +42,8 @@ COUNT_PLACES_LOG2 = 20
 BITMAP_WORDS = 16
 #: Sets of each prefix shingle that all others with it are held against first.
 PIVOTS = 6
+#: Pairs whose sets a task holds in memory together.
+PAIRS_AT_ONCE = 64
 BITMAP = [f"bits{i}" for i in range(BITMAP_WORDS)]
 
 LONG = T.LongType()
@@ -49,7 +51,7 @@ PLAN = T.StructType(
     [T.StructField("n_shingles", LONG), T.StructField("set_id", LONG), T.StructField("group_id", LONG)]
     + [T.StructField("prefix", T.ArrayType(LONG)), T.StructField("bits", T.ArrayType(LONG))]
 )
-SETS = T.StructType([T.StructField("set_id", LONG), T.StructField("grams", T.BinaryType())])
+SETS = T.StructType([T.StructField("set_id", LONG), T.StructField("text", T.StringType())])
 
 
 def word_counts(df: DataFrame, text: str) -> np.ndarray:
@@ -123,37 +125,49 @@ def _plan(texts: Texts, size: int, percent: int, counts: np.ndarray) -> dict[str
     }
 
 
-def _set_rows(column: pa.Array, size: int) -> dict[str, pa.Array]:
-    ids, sets = [np.zeros(0, np.int64)], []
+def _text_sets(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts' sets chunk by chunk: that of a chunk's text i is grams[cuts[i]:cuts[i + 1]]."""
     for texts in chunks(column):
         owner, grams, _ = _sets(texts, size)
-        cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
-        ids.append(_set_ids(grams, cuts))
-        sets += [grams[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-    return {"set_id": pa.array(np.concatenate(ids)), "grams": pa.array(sets, pa.binary())}
+        yield grams, np.searchsorted(owner, np.arange(len(texts) + 1))
+
+
+def _set_rows(column: pa.Array, size: int) -> dict[str, pa.Array]:
+    ids = [_set_ids(grams, cuts) for grams, cuts in _text_sets(column, size)]
+    return {"set_id": pa.array(np.concatenate([np.zeros(0, np.int64), *ids])), "text": column}
+
+
+def _sets_by_id(ids: pa.Array, column: pa.Array, size: int) -> dict[int, np.ndarray]:
+    """The set of each id's text; an id's texts have one set, which is made once."""
+    once, first = np.unique(ids.to_numpy(), return_index=True)
+    sets = (grams[a:b] for grams, cuts in _text_sets(column.take(pa.array(first)), size) for a, b in zip(cuts[:-1], cuts[1:]))
+    return dict(zip(once.tolist(), sets))
 
 
 def _verified(pairs: DataFrame, df: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose exact sets are similar enough.
 
-    Only the sets of these pairs are made from the texts again and shuffled.
+    One text of each set in these pairs is shuffled, and its set made again where the pair meets:
+    a text takes less than half the room of its shingles.
     """
     pairs = stored(pairs, "pairs")
     involved = maybe_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
-    sets = map_texts(df, text, [], SETS, lambda column: _set_rows(column, size)).join(involved, "set_id", "left_semi")
-    sets = stored(sets.groupBy("set_id").agg(F.first("grams").alias("grams")), "sets")
+    texts = map_texts(df, text, [], SETS, lambda column: _set_rows(column, size)).join(involved, "set_id", "left_semi")
+    texts = stored(texts.groupBy("set_id").agg(F.first("text").alias("text")), "texts")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(k, PAIRS_AT_ONCE) for whole in batches for k in range(0, whole.num_rows, PAIRS_AT_ONCE)):
+            a, b, text_a, text_b = batch.columns
+            left, right = _sets_by_id(a, text_a, size), _sets_by_id(b, text_b, size)
             linked = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            for x, y in zip(a.to_pylist(), b.to_pylist()):
+                x, y = left[x], right[y]
                 shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
                 linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    left, right = (sets.select(F.col("set_id").alias(k), F.col("grams").alias(f"grams_{k}")) for k in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(check, "a long, b long")
+    left, right = (texts.select(F.col("set_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
 def _difference(x: str, y: str):
