@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabforge.llm.tables import stored
 from tabforge.sources.tables import load
 
 WINDOW_PIECES = 3
 LONG_WORDS = 50
+COMMON_SHARE = 10_000
 SENTENCE_END = r"(?<=[.!?]\s)(?=\S)"
 
 
@@ -56,6 +58,26 @@ def _windows(df: DataFrame, key: str, text: str) -> DataFrame:
     return found.select(F.xxhash64("x.h").alias("w"), F.hash("x.h").alias("v"), F.struct("key", "body", "x.run").alias("at"))
 
 
+def _later_places(windows: DataFrame) -> DataFrame:
+    """The windows whose first occurrence is elsewhere.
+
+    A window that makes up more than one in ``COMMON_SHARE`` of all repeated places finds its first
+    one by broadcast, and its places are spread over all tasks. There are fewer than
+    ``COMMON_SHARE`` such windows, however many rows there are.
+    """
+    found = windows.groupBy("w", "v").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    found = stored(found, "windows")
+    places = found.agg(F.sum("times")).first()[0] or 0
+    is_common = F.col("times") * COMMON_SHARE > places
+    common = F.broadcast(found.where(is_common).select("w", "v", F.col("first").alias("known")))
+    others = found.where(~is_common).select("w", "v", "first")
+
+    met = windows.join(common, ["w", "v"], "left").where("known IS NULL OR at <> known")
+    later = F.col("known").isNotNull()
+    spread = met.select(F.when(later, F.xxhash64("at")).otherwise(F.col("w")).alias("w"), "v", "at", later.alias("later"))
+    return spread.join(others, ["w", "v"], "left").where("later OR at <> first").select("at")
+
+
 def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """All rows and columns, the text without repeated passages, and ``lines_removed``: how many
     lines went, in whole or in part.
@@ -65,9 +87,7 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
     text. A column named ``lines_removed`` gives way.
     """
     columns = [c for c in df.columns if c != "lines_removed"]
-    windows = _windows(df, key, text)
-    first = windows.groupBy("w", "v").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
-    later = windows.join(first, ["w", "v"]).where("at <> first")
+    later = _later_places(_windows(df, key, text))
     covered = later.groupBy(F.col("at.key").alias("_key"), F.col("at.body").alias("_body")).agg(F.collect_set("at.run").alias("_runs"))
     marked = df.select(*columns).join(
         covered.hint("shuffle_hash"), F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_body")), "left"
