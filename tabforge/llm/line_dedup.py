@@ -4,8 +4,8 @@ Texts are cut into pieces: lines, and the sentences of lines of over 50 words. T
 consecutive pieces form a window, as do one or two that hold over 50 words together;
 windows overlap. A window that occurs more than once anywhere keeps its first occurrence,
 by document id and place; the pieces under all later ones go. Runs of repeated pieces are
-covered by their windows together. Only counts by window and the places to remove are
-shuffled, besides one pass of the texts to meet them.
+covered by their windows together. Windows are shuffled as hashes and places; the texts
+move once, to meet the places to remove.
 """
 
 from __future__ import annotations
