@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabforge.ml import boosting as B
+from tabforge.ml import trees
 from tabforge.ml.cv import fold_fits, prepare
 from tabforge.operators.encode import target_encode_ordered
 
@@ -71,6 +72,17 @@ def test_many_tasks_give_the_same_model_as_one(data, preset):
         assert np.allclose(one.value, many.value) and np.allclose(one.train_loss, many.train_loss) and np.allclose(one.watched_loss, many.watched_loss)
 
 
+def test_each_level_of_large_models_takes_one_job(spark, data, monkeypatch):
+    monkeypatch.setattr(trees, "MOST_SUMS", 2)
+    jobs = []
+    for rounds in (2, 12):
+        spark.sparkContext.setJobGroup(f"grow-{rounds}", "")
+        B.fit_all(data, fold_fits(B.BoosterPreset("levels", 0.3, rounds, max_depth=2)), task_rows=50)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"grow-{rounds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 10 <= jobs[1] - jobs[0] <= 10 * 3
+
+
 def test_probabilities(spark):
     df = spark.range(500).select("id", F.lit(0).alias("fold"), (F.col("id") % 10).cast("double").alias("x"), ((F.col("id") % 10 > 6) & (F.col("id") % 4 > 0)).cast("double").alias("y"))
     data = prepare(df, ["x"], "y", "id", "fold")
