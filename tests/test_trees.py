@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +85,18 @@ def test_each_level_of_large_models_takes_one_job(spark, data, monkeypatch):
     assert 10 <= jobs[1] - jobs[0] <= 10 * 3
 
 
+def test_frames_fitted_at_the_same_time(data):
+    both, fits = threading.Barrier(2, timeout=60), [B.Fit(B.BoosterPreset("side", 0.3, 3, max_depth=2))]
+
+    def fit(frame):
+        both.wait()  # fails unless the other fit has begun too
+        return B.fit_all(frame, fits)
+
+    frames = [data, data.withColumn("_train_label", -F.col("_train_label"))]
+    for (got,), frame in zip(B.side_by_side(fit, frames), frames):
+        assert np.array_equal(got.value, B.fit_all(frame, fits)[0].value)
+
+
 def test_probabilities(spark):
     df = spark.range(500).select("id", F.lit(0).alias("fold"), (F.col("id") % 10).cast("double").alias("x"), ((F.col("id") % 10 > 6) & (F.col("id") % 4 > 0)).cast("double").alias("y"))
     data = prepare(df, ["x"], "y", "id", "fold")
