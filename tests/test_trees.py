@@ -85,6 +85,28 @@ def test_each_level_of_large_models_takes_one_job(spark, data, monkeypatch):
     assert 10 <= jobs[1] - jobs[0] <= 10 * 3
 
 
+def test_each_level_is_counted_once(rows, monkeypatch):
+    calls, count = [], trees.count_rows
+    monkeypatch.setattr(trees, "count_rows", lambda *args: calls.append(1) or count(*args))
+    n, codes = len(rows), rows[:, :3].astype(np.uint8)
+    model = trees.train_here(B.BoosterPreset("levels", 0.3, 5, max_depth=4), codes, rows[:, 3], np.arange(n), np.zeros(n, bool))
+    assert all((t.feature < 0).sum() > 8 for t in model.trees)  # so the trees do have four levels of splits
+    assert len(calls) == 5 * 4
+
+
+@pytest.mark.parametrize("features", [4, 5])
+def test_counting_features_in_pairs(features, monkeypatch):
+    draw = np.random.default_rng(3)
+    codes, slot, residual = draw.integers(0, trees.BINS, (3000, features)), draw.integers(0, 3, 3000), draw.integers(-900, 900, 3000).astype(float)
+    want = np.zeros((3, 2, features, trees.BINS))
+    for f in range(features):
+        np.add.at(want[:, 0, f], (slot, codes[:, f]), 1)
+        np.add.at(want[:, 1, f], (slot, codes[:, f]), residual)
+    for few in (0, 3000):
+        monkeypatch.setattr(trees, "FEW_ROWS", few)
+        assert np.array_equal(trees.count_rows(trees.pair_up(codes), np.arange(3000), slot, residual, 3, features), want)
+
+
 def test_frames_fitted_at_the_same_time(data):
     both, fits = threading.Barrier(2, timeout=60), [B.Fit(B.BoosterPreset("side", 0.3, 3, max_depth=2))]
 
