@@ -7,9 +7,10 @@ matter to it, so there are two ways to count them:
 
 * The rows of a model of up to ``TASK_ROWS`` rows meet in one task, which trains it from the first
   round to the last. One Spark job trains the models of all folds, presets and groups side by side.
-* Larger models grow together: every task counts its own rows for all of them, in one job for each
-  level of the trees, and the session's driver only sees histograms. Jobs take their time whatever
-  the number of rows, so many rounds on large tables are slow.
+* Larger models grow together in one barrier stage: every task keeps its share of the rows from the
+  first round to the last, and the tasks tell each other their histograms (``tabforge.ml.one_stage``).
+  Where tasks can't meet, every level of the trees takes a job of its own, and the session's driver
+  adds up the histograms. Jobs take their time whatever the number of rows, so many rounds are slow.
 
 Residuals are rounded to whole steps of a millionth of the target's range, so sums don't depend on
 their order and both ways give the same trees. Rows are drawn by a hash of their key, not by place.
@@ -20,9 +21,9 @@ from __future__ import annotations
 import heapq
 import json
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,8 @@ STORE_EVERY = 20
 MOST_SUMS = 32
 #: Rows counted at once: their number and the sum of their residuals share the digits of one double.
 BLOCK_ROWS, UNIT_BITS, COUNT_AT = 1 << 16, 19, 2.0**36
+#: Most combinations of bins that are counted as one column.
+CELLS = BINS * BINS
 #: Rows for each slot below which features are counted one by one.
 FEW_ROWS = 100
 
@@ -65,7 +68,7 @@ class Tree:
     value: np.ndarray
     gain: np.ndarray
 
-    def deal(self, pairs: np.ndarray, rows: np.ndarray, wanted: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    def deal(self, pairs: Packed, rows: np.ndarray, wanted: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
         """Leaves (all, or those ``wanted``) with their rows."""
         leads = np.ones(len(self.left), bool) if wanted is None else wanted.copy()
         for node in np.flatnonzero(self.feature >= 0)[::-1]:  # children come after their parents
@@ -78,11 +81,11 @@ class Tree:
                 continue
             left, right = self.left[node], beyond(pairs, rows, self.feature[node], self.split[node])
             if leads[left]:
-                waiting.append((left, rows[~right]))
+                waiting.append((left, rows.take(np.flatnonzero(~right))))
             if leads[left + 1]:
-                waiting.append((left + 1, rows[right]))
+                waiting.append((left + 1, rows.take(np.flatnonzero(right))))
 
-    def add(self, pairs: np.ndarray, margin: np.ndarray, weight: float) -> None:
+    def add(self, pairs: Packed, margin: np.ndarray, weight: float) -> None:
         """Add the tree's values to the predictions of all rows."""
         for node, rows in self.deal(pairs, np.arange(len(margin))):
             margin[rows] += weight * self.value[node]
@@ -98,6 +101,7 @@ class Growth:
         self.budget, self.depth, self.least, self.l2, self.features = leaves - 1, depth, least_rows, l2, features
         self.feature, self.split, self.left, self.gain, self.level = [], [], [], [], []
         self.count, self.total, self.parent = [], [], []
+        self.low: list[tuple[float, float]] = []  # count and total of the rows up to the best split
         self.histograms: dict[int, np.ndarray] = {}
         self.queue: list[tuple[float, int]] = []
         self.kept: list[int] = []
@@ -118,6 +122,7 @@ class Growth:
         best = flat.argmax(axis=1)
         each = np.arange(len(best))
         own_n, own_total = whole[:, 0, 0, 0], whole[:, 1, 0, 0]
+        self.low += zip(n.reshape(len(gain), -1)[each, best].tolist(), total.reshape(len(gain), -1)[each, best].tolist())
         gained = flat[each, best] - own_total**2 / np.maximum(own_n + self.l2, 1e-9)
         for k, (up, place, g) in enumerate(zip(parents, best.tolist(), gained.tolist())):
             level = self.level[up] + 1 if up >= 0 else 0
@@ -138,7 +143,8 @@ class Growth:
 
     def _close(self, node: int) -> None:
         """Split a node whose children stay leaves: its own histogram tells all about them."""
-        n, total = self.histograms.pop(node)[:, self.feature[node], : self.split[node] + 1].sum(axis=1).tolist()
+        del self.histograms[node]
+        n, total = self.low[node]
         self.left[node] = len(self.left)
         for own_n, own_total in ((n, total), (self.count[node] - n, self.total[node] - total)):
             self.parent.append(node)
@@ -149,6 +155,7 @@ class Growth:
             self.gain.append(-np.inf)
             self.count.append(own_n)
             self.total.append(own_total)
+            self.low.append((0.0, 0.0))
 
     def _ahead(self) -> list[int]:
         """Nodes to be split if none of their children gains more than what is known by now."""
@@ -183,8 +190,7 @@ class Growth:
                 self.small, at = [], len(self.left)
                 for k in self.counted:
                     self.left[k] = at
-                    running = self.histograms[k][0, self.feature[k], : self.split[k] + 1].sum()
-                    self.small.append(at if 2 * running <= self.count[k] else at + 1)
+                    self.small.append(at if 2 * self.low[k][0] <= self.count[k] else at + 1)
                     at += 2
                 return self.small
             heapq.heappop(self.queue)
@@ -227,41 +233,74 @@ class Growth:
         return tree, owner
 
 
-def pair_up(codes: np.ndarray) -> np.ndarray:
-    """Bins of every row (row, feature) as numbers for two features each (pair, row)."""
-    wide = np.zeros((len(codes), codes.shape[1] + codes.shape[1] % 2), np.uint16)
-    wide[:, : codes.shape[1]] = codes
-    return np.ascontiguousarray((wide[:, ::2] * BINS + wide[:, 1::2]).T)
+@dataclass
+class Packed:
+    """Bins of some rows: of every feature (feature, row), and of several features joined to one number (column, row)."""
+
+    codes: np.ndarray
+    joined: np.ndarray
+    parts: list[tuple[tuple[int, int], ...]]  # each column's features and their numbers of bins
+
 
+def pair_up(codes: np.ndarray) -> Packed:
+    """Join features (row, feature) as long as a column has at most ``CELLS`` combinations of bins.
 
-def beyond(pairs: np.ndarray, rows: np.ndarray, feature: int, split: int) -> np.ndarray:
+    Two features of all ``BINS`` fit, or many of a few bins each, so counting takes far fewer passes than there are features.
+    """
+    codes = np.ascontiguousarray(codes.T, np.uint8)
+    sizes = [int(c.max()) + 1 if len(c) else 1 for c in codes]
+    parts: list[list[int]] = []
+    for f in sorted(range(len(codes)), key=lambda f: -sizes[f]):
+        for part in parts:
+            if sizes[f] * np.prod([sizes[k] for k in part]) <= CELLS:
+                part.append(f)
+                break
+        else:
+            parts.append([f])
+    joined = np.zeros((len(parts), codes.shape[1]), np.uint16)
+    for column, part in zip(joined, parts):
+        for f in part:
+            column *= sizes[f]
+            column += codes[f]
+    return Packed(codes, joined, [tuple((f, sizes[f]) for f in part) for part in parts])
+
+
+@lru_cache(maxsize=256)
+def _apart(part: tuple[tuple[int, int], ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Which combinations of a joined column belong to which bin (combination, bin), and the bins' places among those of all features."""
+    sizes = [size for _, size in part]
+    each = np.unravel_index(np.arange(np.prod(sizes)), sizes)
+    return (np.concatenate([own[:, None] == np.arange(size) for own, size in zip(each, sizes)], axis=1).astype(float),
+            np.concatenate([f * BINS + np.arange(size) for f, size in part]))
+
+
+def beyond(pairs: Packed, rows: np.ndarray, feature: int, split: int) -> np.ndarray:
     """Whether each of the rows has a bin above ``split``."""
-    both = pairs[feature // 2][rows]
-    return both % BINS > split if feature % 2 else both >= (split + 1) * BINS
+    return pairs.codes[feature].take(rows) > split
 
 
-def count_rows(pairs: np.ndarray, rows: np.ndarray, slot: np.ndarray, residual: np.ndarray, slots: int, features: int) -> np.ndarray:
+def count_rows(pairs: Packed, rows: np.ndarray, slot: np.ndarray, residual: np.ndarray, slots: int, features: int) -> np.ndarray:
     """Histograms (slot, count or total, feature, bin) of ``rows``, whose slots and residuals are given.
 
-    Many rows are counted for two features at once; a few aren't worth the larger tables.
+    Many rows are counted for several features at once; a few aren't worth the larger tables.
     """
-    k, cells = len(pairs), BINS * BINS
-    out = np.zeros((slots, 2, 2 * k, BINS))
+    out = np.zeros((slots, 2, features * BINS))
     for at in range(0, len(rows), BLOCK_ROWS):
-        part = slice(at, at + BLOCK_ROWS)
-        own, weight = pairs[:, rows[part]], residual[part] + COUNT_AT
-        if own.shape[1] < FEW_ROWS * slots:
-            places = np.stack([own // BINS, own % BINS], axis=1).reshape(2 * k, -1) + (np.arange(2 * k) * BINS)[:, None] + slot[part] * (2 * k * BINS)
-            packed = np.bincount(places.ravel(), np.tile(weight, 2 * k), slots * 2 * k * BINS).reshape(slots, 2 * k, BINS)
+        block = slice(at, at + BLOCK_ROWS)
+        own, weight, where = rows[block], residual[block] + COUNT_AT, slot[block]
+        if len(own) < FEW_ROWS * slots:
+            places = pairs.codes.take(own, axis=1) + (np.arange(features) * BINS)[:, None] + where * (features * BINS)
+            packed = np.bincount(places.ravel(), np.tile(weight, features), slots * features * BINS).reshape(slots, -1)
         else:
-            packed, first = np.empty((slots, 2 * k, BINS)), slot[part] * cells
-            for i, column in enumerate(own):
-                both = np.bincount(column + first, weight, slots * cells).reshape(slots, BINS, BINS)
-                packed[:, 2 * i], packed[:, 2 * i + 1] = both.sum(axis=2), both.sum(axis=1)
+            packed = np.zeros((slots, features * BINS))
+            for column, part in zip(pairs.joined, pairs.parts):
+                bins, places = _apart(part)
+                both = column.take(own) if slots == 1 else column.take(own) + where * len(bins)
+                packed[:, places] = np.bincount(both, weight, slots * len(bins)).reshape(slots, -1) @ bins
         count = np.floor(packed / COUNT_AT + 0.5)
         out[:, 0] += count
         out[:, 1] += packed - count * COUNT_AT
-    return out[:, :, :features]
+    return out.reshape(slots, 2, features, BINS)
 
 
 def drawn(keys: np.ndarray, seed: int, number: int, share: float) -> np.ndarray:
@@ -356,31 +395,34 @@ def _base(preset, mean: float) -> float:
     return mean
 
 
-def train_here(preset, codes: np.ndarray, label: np.ndarray, keys: np.ndarray, watched: np.ndarray) -> Training:
-    """Train one model on rows in memory. Watched rows don't teach; their loss is recorded after every round."""
-    learn, features = ~watched, codes.shape[1]
-    state = Training(preset, features, _base(preset, label[learn].mean()), float(np.ptp(label[learn])))
-    margin, pairs = np.full(len(label), state.base), pair_up(codes)
+def grow(state: Training, pairs: Packed, label: np.ndarray, keys: np.ndarray, watched: np.ndarray) -> Generator[np.ndarray, np.ndarray, Training]:
+    """Train one model. Watched rows don't teach; their loss is recorded after every round.
+
+    The rows may be some of the model's only: all that is counted over them is yielded, and what
+    comes back is taken for the sum over all rows.
+    """
+    preset, features = state.preset, state.features
+    margin, teaching, watching = np.full(len(label), state.base), np.flatnonzero(~watched), np.flatnonzero(watched)
     while not state.stopped():
         number = len(state.trees)
         growth, dropped = state.begin()
         for k in dropped:
             state.trees[k].add(pairs, margin, -state.weights[k])
         residual = state.residuals(label, margin)
-        taught = learn & drawn(keys, preset.seed, number, preset.subsample)
-        rows = np.flatnonzero(taught)
-        growth.start(count_rows(pairs, rows, np.zeros(len(rows), np.intp), residual[rows], 1, features)[0])
-        inside, small = {0: np.arange(len(label))}, [0]
+        taught = drawn(keys, preset.seed, number, preset.subsample) & ~watched
+        rows, others = np.flatnonzero(taught), np.flatnonzero(~taught)
+        growth.start((yield count_rows(pairs, rows, np.zeros(len(rows), np.intp), residual.take(rows), 1, features))[0])
+        inside, small = {0: rows}, [0]
         while small:
             small = growth.split_more()
             for k in growth.grown:
                 rows = inside.pop(k)
                 right = beyond(pairs, rows, growth.feature[k], growth.split[k])
-                inside[growth.left[k]], inside[growth.left[k] + 1] = rows[~right], rows[right]
+                inside[growth.left[k]], inside[growth.left[k] + 1] = rows.take(np.flatnonzero(~right)), rows.take(np.flatnonzero(right))
             if small:
-                own = [inside[k][taught[inside[k]]] for k in small]
+                own = [inside[k] for k in small]
                 rows = np.concatenate(own)
-                growth.learn(count_rows(pairs, rows, np.repeat(np.arange(len(own)), [len(r) for r in own]), residual[rows], len(own), features))
+                growth.learn((yield count_rows(pairs, rows, np.repeat(np.arange(len(own)), [len(r) for r in own]), residual.take(rows), len(own), features)))
         tree, owner = growth.finish(state.unit)
         for k, change in state.end(tree, dropped):
             if k < number:  # back in, at the new weight
@@ -388,12 +430,36 @@ def train_here(preset, codes: np.ndarray, label: np.ndarray, keys: np.ndarray, w
             else:
                 for node, rows in inside.items():
                     margin[rows] += change * tree.value[owner[node]]
-        state.train_loss.append((state.loss(label[learn], margin[learn]) / learn.sum()) ** 0.5)
-        if watched.any():
-            state.watched_loss.append((state.loss(label[watched], margin[watched]) / watched.sum()) ** 0.5)
+                for node, rows in tree.deal(pairs, others):
+                    margin[rows] += change * tree.value[node]
+        errors = yield np.array([x for rows in (teaching, watching) for x in (state.loss(label.take(rows), margin.take(rows)), len(rows))], float)
+        state.train_loss.append(float((errors[0] / errors[1]) ** 0.5))
+        if errors[3]:
+            state.watched_loss.append(float((errors[2] / errors[3]) ** 0.5))
     return state
 
 
+def grow_all(models: dict[str, Generator], add_up: Callable[[list[np.ndarray]], list[np.ndarray]]) -> dict[str, Training]:
+    """Train models side by side; ``add_up`` makes sums over all rows of what was counted over those at hand."""
+    done, sums = {}, dict.fromkeys(models)
+    while sums:
+        counted = {}
+        for m, total in sums.items():
+            try:
+                counted[m] = models[m].send(total)
+            except StopIteration as end:
+                done[m] = end.value
+        sums = dict(zip(counted, add_up(list(counted.values())))) if counted else {}
+    return done
+
+
+def train_here(preset, codes: np.ndarray, label: np.ndarray, keys: np.ndarray, watched: np.ndarray) -> Training:
+    """Train one model on rows in memory."""
+    learn = label[~watched]
+    state = Training(preset, codes.shape[1], _base(preset, learn.mean()), float(np.ptp(learn)))
+    return grow_all({"": grow(state, pair_up(codes), label, keys, watched)}, lambda counted: counted)[""]
+
+
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Rows of equal length as a matrix."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -517,7 +583,7 @@ class _Block:
     """Some rows that the same models learn from or watch, with each model's predictions so far."""
 
     models: list[str]
-    pairs: np.ndarray
+    pairs: Packed
     label: np.ndarray
     keys: np.ndarray
     part: np.ndarray
@@ -621,14 +687,22 @@ def _moved(blocks: RDD, changes: dict[str, list[tuple[Tree, float]]]) -> RDD:
 
 
 def _grow_together(rows: DataFrame, presets: dict, watched: dict[str, int], features: int) -> dict[str, Training]:
-    """Train all models side by side; a job counts for every model, and each task sends one sum of its rows."""
+    """Train all models side by side: in one stage if its tasks can meet and have room for the rows, or else with a job for each level.
+
+    Such a job counts for every model, and each task sends one sum of its rows.
+    """
+    from tabforge.ml import one_stage
+
     checkpoint_root(rows.sparkSession)
     names = F.filter(F.transform("m", lambda x: x["model"]), lambda m: m.isin(list(presets)))
     rows = rows.withColumn("models", F.to_json(names)).where(F.size(names) > 0)
     each = rows.select(F.explode(names).alias("model"), "label", "part")
     taught = F.when(F.coalesce(F.col("part") != F.element_at(F.create_map(*[F.lit(x) for kv in watched.items() for x in kv]), F.col("model")), F.lit(True)) if watched else F.lit(True), F.col("label"))
-    found = {r["model"]: r for r in each.groupBy("model").agg(F.avg(taught).alias("mean"), F.min(taught).alias("low"), F.max(taught).alias("high")).collect()}
+    found = {r["model"]: r for r in each.groupBy("model").agg(F.avg(taught).alias("mean"), F.min(taught).alias("low"), F.max(taught).alias("high"), F.count(F.lit(1)).alias("n")).collect()}
     states, settings = ({m: Training(p, features, _base(p, found[m]["mean"]), found[m]["high"] - found[m]["low"]) for m, p in presets.items()} for _ in range(2))
+    tasks = one_stage.meeting_tasks(rows.sparkSession)
+    if tasks and sum(found[m]["n"] for m in presets) <= tasks * one_stage.MOST_ROWS:
+        return one_stage.train(rows, settings, watched, tasks)
     current = _blocks(rows, {m: s.base for m, s in states.items()}).persist(StorageLevel.MEMORY_AND_DISK)
 
     going, last = dict(states), None

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabforge.ml import boosting as B
-from tabforge.ml import trees
+from tabforge.ml import one_stage, trees
 from tabforge.ml.cv import fold_fits, prepare
 from tabforge.operators.encode import target_encode_ordered
 
@@ -67,14 +67,28 @@ def test_a_tree_splits_the_leaf_that_gains_most(data, rows, leaves, l2):
     B.BoosterPreset("cut", 0.5, 12, 2, max_depth=3, refit=False),
     B.BoosterPreset("dropout", 0.3, 6, max_depth=2, boosting="dart", skip_drop=0.0, drop_rate=0.5),
 ])
-def test_many_tasks_give_the_same_model_as_one(data, preset):
+@pytest.mark.parametrize("meet", [True, False])
+def test_many_tasks_give_the_same_model_as_one(data, preset, meet, monkeypatch):
+    if not meet:
+        monkeypatch.setattr(one_stage, "meeting_tasks", lambda spark: 0)
     fits = fold_fits(preset)[:2]
     for one, many in zip(B.fit_all(data, fits), B.fit_all(data, fits, task_rows=50)):
         assert np.array_equal(one.feature, many.feature) and np.array_equal(one.threshold, many.threshold)
         assert np.allclose(one.value, many.value) and np.allclose(one.train_loss, many.train_loss) and np.allclose(one.watched_loss, many.watched_loss)
 
 
+def test_rounds_take_no_jobs_where_tasks_can_meet(spark, data):
+    jobs = []
+    for rounds in (2, 12):
+        spark.sparkContext.setJobGroup(f"meet-{rounds}", "")
+        B.fit_all(data, fold_fits(B.BoosterPreset("levels", 0.3, rounds, max_depth=2)), task_rows=50)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"meet-{rounds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] - jobs[0] < 10  # of ten more rounds; the rest is preparation
+
+
 def test_each_level_of_large_models_takes_one_job(spark, data, monkeypatch):
+    monkeypatch.setattr(one_stage, "meeting_tasks", lambda spark: 0)
     monkeypatch.setattr(trees, "MOST_SUMS", 2)
     jobs = []
     for rounds in (2, 12):
@@ -107,6 +121,20 @@ def test_counting_features_in_pairs(features, monkeypatch):
         assert np.array_equal(trees.count_rows(trees.pair_up(codes), np.arange(3000), slot, residual, 3, features), want)
 
 
+def test_features_of_few_bins_are_counted_together(monkeypatch):
+    monkeypatch.setattr(trees, "FEW_ROWS", 0)
+    draw = np.random.default_rng(4)
+    bins = [2, 32, 3, 2, 1, 31, 5, 2]
+    codes, slot, residual = np.stack([draw.integers(0, b, 3000) for b in bins], axis=1), draw.integers(0, 3, 3000), draw.integers(-900, 900, 3000).astype(float)
+    want = np.zeros((3, 2, len(bins), trees.BINS))
+    for f in range(len(bins)):
+        np.add.at(want[:, 0, f], (slot, codes[:, f]), 1)
+        np.add.at(want[:, 1, f], (slot, codes[:, f]), residual)
+    packed = trees.pair_up(codes)
+    assert len(packed.joined) == 2
+    assert np.array_equal(trees.count_rows(packed, np.arange(3000), slot, residual, 3, len(bins)), want)
+
+
 def test_frames_fitted_at_the_same_time(data):
     both, fits = threading.Barrier(2, timeout=60), [B.Fit(B.BoosterPreset("side", 0.3, 3, max_depth=2))]
 
